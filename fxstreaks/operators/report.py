@@ -185,7 +185,13 @@ def _literal_order() -> list[Column]:
     return [F.col(DATE), F.col(BASE), F.col(CURRENCY), F.col("exchange_rate").asc_nulls_last()]
 
 
-def streak_report_literal(rates: DataFrame, *, top_k: int = 5) -> DataFrame:
+def streak_report_literal(
+    rates: DataFrame,
+    *,
+    as_of: dt.datetime | Column | None = None,
+    lookback: dt.timedelta | None = None,
+    top_k: int = 5,
+) -> DataFrame:
     """The leaderboard exactly as the original query computes it, for parity.
 
     It differs from ``streak_report`` on purpose: the previous rate is taken
@@ -193,7 +199,8 @@ def streak_report_literal(rates: DataFrame, *, top_k: int = 5) -> DataFrame:
     currencies dated on or before each row; the first rise of every id is
     dropped; the gain is (high - low / low) * 100; averages weigh rows, not
     streaks; and the base is not output.  NaN rates count as null and repeated
-    rows all count.
+    rows all count.  With ``lookback`` (the deployed report uses one day), rows
+    dated before the cut-off are dropped after the previous rate is taken.
 
     The unpartitioned running count is built in two levels: non-rises are
     counted per date (one row per calendar day), the running sum is taken over
@@ -209,6 +216,9 @@ def streak_report_literal(rates: DataFrame, *, top_k: int = 5) -> DataFrame:
         "rate_change",
         F.when(F.col("exchange_rate") > F.col("previous_rate"), F.lit(1)).otherwise(F.lit(0)),
     )
+    cutoff = cutoff_condition(as_of, lookback)
+    if cutoff is not None:
+        flagged = flagged.where(cutoff)
     per_date = flagged.groupBy(DATE).agg(F.sum(F.lit(1) - F.col("rate_change")).alias("non_rises"))
     running = per_date.select(
         DATE,

@@ -16,7 +16,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from fxstreaks.session import checkpoint_root, work_path
 
@@ -32,12 +33,15 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
+# Reading maps a quoted empty field to a private-use marker first, because the
+# reader would otherwise turn it into null like an unquoted empty field.
+EMPTY_MARKER = "\ue000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -81,7 +85,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    """Read CSV written by ``write_csv``: empty fields are null, ``""`` is an empty string."""
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema
+        ]
+    )
 
 
 def snapshot_path(root: str, report_date) -> str:
