@@ -29,8 +29,8 @@ def payload(body: Column, field: str) -> Column:
     return F.try_variant_get(F.try_parse_json(body), f"$.{field}", "map<string,variant>")
 
 
-def outcome(status: Column, body: Column, field: str) -> Column:
-    entries = payload(body, field)
+def outcome(status: Column, entries: Column) -> Column:
+    """The outcome of a response from its status and parsed payload map."""
     return (
         F.when(status != 200, F.lit(HTTP_ERROR))
         .when(entries.isNull() | (F.size(entries) == 0), F.lit(NO_DATA))
@@ -39,16 +39,27 @@ def outcome(status: Column, body: Column, field: str) -> Column:
 
 
 def classify(responses: DataFrame, field: str) -> DataFrame:
-    return responses.withColumn("outcome", outcome(F.col("status_code"), F.col("body"), field))
+    """Add ``payload`` (the parsed payload map, parsed once) and ``outcome``."""
+    with_payload = responses.withColumn("payload", payload(F.col("body"), field))
+    return with_payload.withColumn("outcome", outcome(F.col("status_code"), F.col("payload")))
 
 
 def accepted(responses: DataFrame, field: str) -> DataFrame:
     """Responses whose payload can be used, with the payload map as ``payload``."""
-    return (
-        classify(responses, field)
-        .where(F.col("outcome") == ACCEPTED)
-        .withColumn("payload", payload(F.col("body"), field))
-    )
+    return classify(responses, field).where(F.col("outcome") == ACCEPTED)
+
+
+def accepted_entries(responses: DataFrame, field: str, keep: list[str]) -> DataFrame:
+    """One row per top-level payload entry of every accepted response.
+
+    Exploding ``when(status == 200, payload)`` yields nothing for a failed
+    status, a null payload or an empty one, which is exactly the accepted
+    set, without a filter that the optimizer would push below the parse (and
+    so parse every body twice).
+    """
+    with_payload = responses.withColumn("payload", payload(F.col("body"), field))
+    usable = F.when(F.col("status_code") == 200, F.col("payload"))
+    return with_payload.select(*keep, F.explode(usable).alias("entry_key", "entry_value"))
 
 
 def guard_responses(rate_responses: DataFrame, symbol_responses: DataFrame) -> DataFrame:
@@ -62,13 +73,12 @@ def guard_responses(rate_responses: DataFrame, symbol_responses: DataFrame) -> D
 
 def symbol_entries(symbol_responses: DataFrame) -> DataFrame:
     """One row per code of every accepted symbol list: code and name as sent."""
-    ok = accepted(symbol_responses, SYMBOLS_FIELD)
-    exploded = ok.select("request_id", "requested_at", F.explode("payload").alias("currency_symbol", "value"))
+    exploded = accepted_entries(symbol_responses, SYMBOLS_FIELD, ["request_id", "requested_at"])
     return exploded.select(
         "request_id",
         "requested_at",
-        "currency_symbol",
-        F.try_variant_get("value", "$", "string").alias("currency_name"),
+        F.col("entry_key").alias("currency_symbol"),
+        F.try_variant_get("entry_value", "$", "string").alias("currency_name"),
     )
 
 
@@ -82,11 +92,9 @@ def rate_entries(rate_responses: DataFrame) -> DataFrame:
     Keeps the request's columns (base, requested symbols and dates, time and id)
     for the filters and merges that follow.
     """
-    ok = accepted(rate_responses, RATES_FIELD)
-    by_date = ok.select(
-        "request_id", "requested_at", "base", "symbols", "start_date", "end_date",
-        F.explode("payload").alias("date_key", "day"),
-    )
+    by_date = accepted_entries(
+        rate_responses, RATES_FIELD, ["request_id", "requested_at", "base", "symbols", "start_date", "end_date"]
+    ).withColumnsRenamed({"entry_key": "date_key", "entry_value": "day"})
     by_symbol = by_date.select(
         "*", F.explode(F.try_variant_get("day", "$", "map<string,variant>")).alias("symbol", "value")
     )
@@ -150,9 +158,7 @@ def response_audit(rate_responses: DataFrame) -> DataFrame:
     """Per request date, base and outcome: responses and rate entries carried."""
     classified = classify(rate_responses, RATES_FIELD).withColumn(
         "entries",
-        F.when(F.col("outcome") == ACCEPTED, rate_entry_count(payload(F.col("body"), RATES_FIELD))).otherwise(
-            F.lit(0).cast("bigint")
-        ),
+        F.when(F.col("outcome") == ACCEPTED, rate_entry_count(F.col("payload"))).otherwise(F.lit(0).cast("bigint")),
     )
     return classified.groupBy(F.to_date("requested_at").alias("request_date"), "base", "outcome").agg(
         F.count(F.lit(1)).alias("responses"),
