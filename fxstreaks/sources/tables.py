@@ -10,8 +10,26 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table; filters and column choices reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored table; filters and column choices reach the scan.
+
+    A table that arrives in fewer splits than the session has cores is
+    spread over them (see ``spread``).
+    """
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task;
+    for row-heavy parsing that leaves the other cores idle.  Large tables
+    arrive in many splits and are returned unchanged, so no shuffle is added
+    at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def register_tables(spark: SparkSession, root: str, names: list[str]) -> None:
