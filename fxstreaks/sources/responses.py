@@ -32,7 +32,7 @@ def payload(body: Column, field: str) -> Column:
 def outcome(status: Column, entries: Column) -> Column:
     """The outcome of a response from its status and parsed payload map."""
     return (
-        F.when(status != 200, F.lit(HTTP_ERROR))
+        F.when(status.isNull() | (status != 200), F.lit(HTTP_ERROR))
         .when(entries.isNull() | (F.size(entries) == 0), F.lit(NO_DATA))
         .otherwise(F.lit(ACCEPTED))
     )
