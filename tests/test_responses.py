@@ -14,6 +14,11 @@ from fxstreaks.plans import service_jobs as sj
 from tests.compare import canon_rows, spark_rows
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def root(request):
+    return request.getfixturevalue(request.param)
+
+
 def same(df, want):
     got = canon_rows(spark_rows(df))
     expected = canon_rows(want)
@@ -47,13 +52,13 @@ def as_date(text):
 
 
 @pytest.fixture(scope="module")
-def rate_responses(sf001):
-    return pq.read_table(f"{sf001}/rate_responses.parquet").to_pylist()
+def rate_responses(root):
+    return pq.read_table(f"{root}/rate_responses.parquet").to_pylist()
 
 
 @pytest.fixture(scope="module")
-def symbol_responses(sf001):
-    return pq.read_table(f"{sf001}/symbol_responses.parquet").to_pylist()
+def symbol_responses(root):
+    return pq.read_table(f"{root}/symbol_responses.parquet").to_pylist()
 
 
 def entries(rate_responses):
@@ -69,16 +74,16 @@ def entries(rate_responses):
     return out
 
 
-def test_guard_responses(spark, sf001, rate_responses, symbol_responses):
+def test_guard_responses(spark, root, rate_responses, symbol_responses):
     want = [("rates", r["request_id"], outcome(r["status_code"], r["body"], "rates")) for r in rate_responses]
     want += [("symbols", r["request_id"], outcome(r["status_code"], r["body"], "symbols")) for r in symbol_responses]
     assert {w[2] for w in want} == {"accepted", "http_error", "no_data"}
-    same(sj.guard_responses(spark, sf001), want)
+    same(sj.guard_responses(spark, root), want)
 
 
-def test_flatten_rates(spark, sf001, rate_responses):
+def test_flatten_rates(spark, root, rate_responses):
     want = [(r["request_id"], r["base"], sym, day, v) for r, sym, day, v in entries(rate_responses)]
-    same(sj.flatten_rates(spark, sf001), want)
+    same(sj.flatten_rates(spark, root), want)
 
 
 def service_winners(rate_responses):
@@ -96,15 +101,15 @@ def service_winners(rate_responses):
     return {k: v for k, (_, v) in best.items()}
 
 
-def test_ingest_timeseries(spark, sf001, rate_responses):
+def test_ingest_timeseries(spark, root, rate_responses):
     want = [(*k, v) for k, v in service_winners(rate_responses).items()
             if v is not None and math.isfinite(v) and len(k[0]) <= 3 and len(k[1]) <= 3]
-    same(sj.ingest_timeseries(spark, sf001), want)
+    same(sj.ingest_timeseries(spark, root), want)
 
 
-def test_source_disagreements(spark, sf001, rate_responses):
+def test_source_disagreements(spark, root, rate_responses):
     stored = {}
-    for r in pq.read_table(f"{sf001}/exchange_rates.parquet").to_pylist():
+    for r in pq.read_table(f"{root}/exchange_rates.parquet").to_pylist():
         k = (r["base_currency_symbol"], r["currency_symbol"], r["rate_date"])
         v = r["exchange_rate"]
         if None in k or v is None or math.isnan(v):
@@ -117,10 +122,10 @@ def test_source_disagreements(spark, sf001, rate_responses):
         diff = (v - stored[k]) / stored[k] * 100
         if abs(diff) > 0.1:
             want.append((*k, stored[k], v, diff))
-    same(sj.source_disagreements(spark, sf001), want)
+    same(sj.source_disagreements(spark, root), want)
 
 
-def test_response_audit(spark, sf001, rate_responses):
+def test_response_audit(spark, root, rate_responses):
     groups = defaultdict(lambda: [0, 0])
     for r in rate_responses:
         o = outcome(r["status_code"], r["body"], "rates")
@@ -128,7 +133,7 @@ def test_response_audit(spark, sf001, rate_responses):
         g[0] += 1
         if o == "accepted":
             g[1] += sum(len(v) for v in payload(r["body"], "rates").values() if isinstance(v, dict))
-    same(sj.response_audit(spark, sf001), [(*k, *v) for k, v in groups.items()])
+    same(sj.response_audit(spark, root), [(*k, *v) for k, v in groups.items()])
 
 
 def symbol_entries(symbol_responses):
@@ -138,17 +143,17 @@ def symbol_entries(symbol_responses):
                 yield r, code, name
 
 
-def test_flatten_symbols_and_changes(spark, sf001, symbol_responses):
+def test_flatten_symbols_and_changes(spark, root, symbol_responses):
     rows = list(symbol_entries(symbol_responses))
-    same(sj.flatten_symbols(spark, sf001), [(r["request_id"], c, n) for r, c, n in rows])
+    same(sj.flatten_symbols(spark, root), [(r["request_id"], c, n) for r, c, n in rows])
     seen = defaultdict(list)
     for r, c, n in rows:
         if n is not None:
             seen[(c, n)].append(r["requested_at"])
-    same(sj.symbol_changes(spark, sf001), [(*k, min(v), max(v), len(v)) for k, v in seen.items()])
+    same(sj.symbol_changes(spark, root), [(*k, min(v), max(v), len(v)) for k, v in seen.items()])
 
 
-def test_ingest_and_upsert_symbols(spark, sf001, symbol_responses):
+def test_ingest_and_upsert_symbols(spark, root, symbol_responses):
     rows = list(symbol_entries(symbol_responses))
     latest = max((r["requested_at"], r["request_id"]) for r, _, _ in rows)
     mine = [(c, n) for r, c, n in rows if (r["requested_at"], r["request_id"]) == latest]
@@ -157,7 +162,7 @@ def test_ingest_and_upsert_symbols(spark, sf001, symbol_responses):
         if n is not None:
             names[n] += 1
     want = [(c, n) for c, n in mine if n is not None and len(c) <= 3 and len(n) <= 200 and names[n] == 1]
-    same(sj.ingest_symbols(spark, sf001), want)
+    same(sj.ingest_symbols(spark, root), want)
 
     best = {}
     for r, c, n in rows:
@@ -166,10 +171,10 @@ def test_ingest_and_upsert_symbols(spark, sf001, symbol_responses):
         order = (r["requested_at"], r["request_id"])
         if c not in best or order > best[c][0]:
             best[c] = (order, n)
-    stored = pq.read_table(f"{sf001}/currency_metadata.parquet").to_pylist()
+    stored = pq.read_table(f"{root}/currency_metadata.parquet").to_pylist()
     merged = [(m["currency_symbol"], m["currency_name"]) for m in stored if m["currency_symbol"] not in best]
     merged += [(c, n) for c, (_, n) in best.items()]
-    same(sj.upsert_symbols(spark, sf001), merged)
+    same(sj.upsert_symbols(spark, root), merged)
 
 
 def test_outcomes_of_odd_bodies(spark):
