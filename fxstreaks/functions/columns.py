@@ -39,3 +39,8 @@ def all_not_null(*cols: str) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+def report_date_key(run_time: Column) -> Column:
+    """The name of a run's report file: the run date as YYYY-MM-DD.csv."""
+    return F.concat(F.date_format(run_time, "yyyy-MM-dd"), F.lit(".csv"))

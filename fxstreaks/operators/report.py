@@ -181,7 +181,7 @@ def month_end_reports(
 
 def _literal_order() -> list[Column]:
     # Date ties are broken by base, currency and rate (nulls last), so the
-    # result is fully determined even though the original orders by date only.
+    # result is fully determined even though the report SQL orders by date only.
     return [F.col(DATE), F.col(BASE), F.col(CURRENCY), F.col("exchange_rate").asc_nulls_last()]
 
 
@@ -192,7 +192,7 @@ def streak_report_literal(
     lookback: dt.timedelta | None = None,
     top_k: int = 5,
 ) -> DataFrame:
-    """The leaderboard exactly as the original query computes it, for parity.
+    """The leaderboard exactly as its SQL definition computes it when read literally.
 
     It differs from ``streak_report`` on purpose: the previous rate is taken
     per quoted currency whatever the base; streak ids count non-rises of all

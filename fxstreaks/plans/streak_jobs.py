@@ -195,7 +195,7 @@ FROM streaks GROUP BY base_currency_symbol, length"""
 
 
 def streak_report_literal(spark: SparkSession, root: str) -> DataFrame:
-    """The leaderboard as the original query computes it, currencies mixed in streaks."""
+    """The leaderboard read literally from its SQL definition, currencies mixed in streaks."""
     return report_ops.streak_report_literal(_rates(spark, root))
 
 

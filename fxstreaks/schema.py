@@ -34,7 +34,7 @@ METADATA_SCHEMA = StructType(
 SYMBOL_MAX_LENGTH = 3
 NAME_MAX_LENGTH = 200
 
-# Column names of the published leaderboard, as the original report names them.
+# Column names of the published leaderboard.
 AVG_LENGTH = "avg_cons_pos_days"
 AVG_GAIN = "avg_cons_perc_change"
 LENGTH_RANK = "avg_cons_pos_days_rank"

@@ -57,6 +57,24 @@ def work_database(spark: SparkSession, name: str = "fxstreaks_work") -> str:
     return db
 
 
+def create_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Create the rate and currency tables from their schemas when missing.
+
+    The declared NOT NULL, UNIQUE and length rules are checked by the
+    operators in ``fxstreaks.operators.checks``, since Parquet tables do not
+    enforce them.
+    """
+    from fxstreaks.schema import CURRENCY_METADATA, EXCHANGE_RATES, METADATA_SCHEMA, RATES_SCHEMA
+
+    names = []
+    for name, schema in ((CURRENCY_METADATA, METADATA_SCHEMA), (EXCHANGE_RATES, RATES_SCHEMA)):
+        table = f"{database}.{name}" if database else name
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet")
+        names.append(table)
+    return names
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Replace a catalog table's rows and schema with ``df``; return the new table.
 

@@ -126,3 +126,20 @@ def test_jdbc_round_trip_keeps_nan_nulls_and_slices(spark):
     assert back.rdd.getNumPartitions() == 4
     norm = lambda rs: sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rs), key=repr)
     assert norm(back.collect()) == norm(rows)
+
+
+def test_create_tables_from_schemas(spark):
+    db = sinks.work_database(spark, "create_test")
+    names = sinks.create_tables(spark, db)
+    assert names == [f"{db}.currency_metadata", f"{db}.exchange_rates"]
+    assert spark.table(f"{db}.exchange_rates").schema == RATES_SCHEMA
+    assert sinks.create_tables(spark, db) == names  # a second run keeps the tables
+
+
+def test_report_date_key(spark):
+    from pyspark.sql import functions as F
+
+    from fxstreaks.functions.columns import report_date_key
+
+    row = spark.range(1).select(report_date_key(F.lit(dt.datetime(2026, 12, 3, 23, 59))).alias("k")).first()
+    assert row.k == "2026-12-03.csv"
