@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from fxstreaks import sinks
 from fxstreaks.functions.columns import is_finite
 from fxstreaks.operators import merge, streaks
-from fxstreaks.operators.report import streak_report
+from fxstreaks.operators import report as report_ops
 from fxstreaks.schema import BASE, CURRENCY, PAIR, RATE, RATE_COLUMNS, REPORT_DDL, SYMBOL_MAX_LENGTH
 from fxstreaks.sources import landed_csv
 from fxstreaks.sources import responses as rs
@@ -135,6 +135,9 @@ def apply_landed_lines(
     return current_rates_from_lines(spark, stored, state_root) if available_now else query
 
 
+PAIR_STATS_SCHEMA = "base_currency_symbol string, currency_symbol string, avg_cons_pos_days double, avg_cons_perc_change double"
+
+
 def refresh_on_arrival(
     spark: SparkSession,
     lines_stream: DataFrame,
@@ -142,27 +145,53 @@ def refresh_on_arrival(
     state_root: str,
     checkpoint: str,
     reports_root: str,
-    **report_options,
+    min_length: int = 2,
+    top_k: int = 5,
 ) -> DataFrame:
     """Merge each batch of landed files, then republish the leaderboard.
 
-    Each batch publishes a snapshot dated by the newest landing day in it
-    (a later batch of the same day replaces it).  Returns the leaderboard
-    over the final table, read back from the last snapshot.
+    A pair's averages depend only on its own series, so each batch recomputes
+    them only for the pairs it touched (a semi join before the per-pair
+    windows) and logs them under ``pair_stats/batch_id=<n>``; a touched pair
+    left without a qualifying streak is logged with null averages.  The stored
+    table's averages are logged once as the starting point.  The leaderboard
+    is then ranked over the latest averages of each pair, one row per pair, so
+    a batch costs the touched pairs' history plus one row per pair.
+
+    Each batch publishes a snapshot dated by the newest landing day in it (a
+    later batch of the same day replaces it).  Returns the leaderboard read
+    back from the last snapshot.
     """
+    stats_root = f"{state_root.rstrip('/')}/pair_stats"
+    seed = log_path(state_root, "pair_stats", -1)
+    if not path_exists(spark, f"{seed}/_SUCCESS"):
+        report_ops.pair_averages(report_ops.report_streaks(stored), min_length).write.mode("overwrite").parquet(seed)
     published: list[str] = []
 
+    def leaderboard() -> DataFrame:
+        logged = spark.read.schema(f"{PAIR_STATS_SCHEMA}, batch_id bigint").parquet(stats_root)
+        latest = logged.groupBy(*PAIR).agg(
+            *[F.max_by(c, "batch_id").alias(c) for c in (report_ops.AVG_LENGTH, report_ops.AVG_GAIN)]
+        )
+        ranked = report_ops.rank_pairs(latest.where(F.col(report_ops.AVG_LENGTH).isNotNull()))
+        return report_ops.order_report(report_ops.top_either(ranked, top_k).select(*report_ops.REPORT_COLUMNS))
+
     def publish(batch_id: int, current: DataFrame, landed: DataFrame) -> None:
+        touched = landed.select(*PAIR).distinct()
+        averages = report_ops.pair_averages(
+            report_ops.report_streaks(current.join(touched, on=PAIR, how="left_semi")), min_length
+        )
+        touched.join(averages, on=PAIR, how="left").write.mode("overwrite").parquet(
+            log_path(state_root, "pair_stats", batch_id)
+        )
         day = landed.agg(F.max(F.to_date("landed_at"))).first()[0]
-        if day is None:
-            return
-        report = streak_report(current, **report_options)
-        published.append(sinks.publish_snapshot(report, reports_root, day.isoformat()))
+        if day is not None:
+            published.append(sinks.publish_snapshot(leaderboard(), reports_root, day.isoformat()))
 
-    current = apply_landed_lines(spark, lines_stream, stored, state_root, checkpoint, on_batch=publish)
+    apply_landed_lines(spark, lines_stream, stored, state_root, checkpoint, on_batch=publish)
     if published:
         return sinks.read_csv(spark, published[-1], REPORT_DDL)
-    return streak_report(current, **report_options)
+    return leaderboard()
 
 
 def streak_alerts(
