@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,27 +121,98 @@ def pair_volatility(rates: DataFrame) -> DataFrame:
     )
 
 
+BLOCK_MOMENTS_DDL = (
+    "base_currency_symbol string, currency_a string, currency_b string, n bigint, mean_a double, mean_b double, "
+    "m2_a double, m2_b double, co_m double, min_a double, max_a double, min_b double, max_b double"
+)
+
+
+def _block_moments(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairwise moments over common days of one base and calendar quarter.
+
+    For every two currencies a < b that share days in the block: the number
+    of common days, the means of both series over those days, their centred
+    sums of squares and cross products, and the extremes of both series (to
+    recognise a constant series exactly).
+    """
+    days, day_index = np.unique(block["rate_date"].to_numpy(), return_inverse=True)
+    names, name_index = np.unique(block["currency_symbol"].to_numpy(dtype=str), return_inverse=True)
+    x = np.full((len(days), len(names)), np.nan)
+    x[day_index, name_index] = block["log_return"].to_numpy(dtype="float64")
+    present = ~np.isnan(x)
+    x0 = np.where(present, x, 0.0)
+    mask = present.astype("float64")
+    n = mask.T @ mask
+    sums = x0.T @ mask
+    squares = (x0 * x0).T @ mask
+    cross = x0.T @ x0
+    lows = np.full(n.shape, np.inf)
+    highs = np.full(n.shape, -np.inf)
+    for i in range(len(names)):
+        both = present[:, [i]] & present
+        lows[i] = np.where(both, x[:, [i]], np.inf).min(axis=0)
+        highs[i] = np.where(both, x[:, [i]], -np.inf).max(axis=0)
+    a_idx, b_idx = np.triu_indices(len(names), k=1)
+    count = n[a_idx, b_idx]
+    keep = count > 0
+    a_idx, b_idx, count = a_idx[keep], b_idx[keep], count[keep]
+    sum_a, sum_b = sums[a_idx, b_idx], sums[b_idx, a_idx]
+    mean_a, mean_b = sum_a / count, sum_b / count
+    return pd.DataFrame(
+        {
+            "base_currency_symbol": block["base_currency_symbol"].iloc[0],
+            "currency_a": np.asarray(names, dtype=object)[a_idx],
+            "currency_b": np.asarray(names, dtype=object)[b_idx],
+            "n": count.astype("int64"),
+            "mean_a": mean_a,
+            "mean_b": mean_b,
+            "m2_a": squares[a_idx, b_idx] - sum_a * mean_a,
+            "m2_b": squares[b_idx, a_idx] - sum_b * mean_b,
+            "co_m": cross[a_idx, b_idx] - sum_a * mean_b,
+            "min_a": lows[a_idx, b_idx],
+            "max_a": highs[a_idx, b_idx],
+            "min_b": lows[b_idx, a_idx],
+            "max_b": highs[b_idx, a_idx],
+        }
+    )
+
+
 def return_correlation(rates: DataFrame, min_common_days: int = 30) -> DataFrame:
     """Pearson correlation of daily log returns for every two currencies of one base.
 
-    The join is on (base, date), so each output pair only meets on the days
-    both moved; a currency with a constant series gets a null correlation.
+    Only the days both currencies moved count.  Rather than joining every two
+    currencies on every common day, returns are grouped by base and quarter;
+    each block yields, per currency pair, its common-day count, means,
+    centred moments and extremes (a few matrix products in numpy).  Each pair
+    then gathers its blocks (at most one per quarter of the span) and combines
+    them exactly with the parallel-variance rule: pair means first, then each
+    block's moments corrected by its offset from those means.  So the
+    intermediate rows scale with pairs times quarters, not pairs times days.  A
+    constant series (equal extremes) gets a null correlation.
     """
-    returns = log_returns(rates)
-    a = returns.select(BASE, DATE, F.col(CURRENCY).alias("currency_a"), F.col("log_return").alias("ra"))
-    b = returns.select(BASE, DATE, F.col(CURRENCY).alias("currency_b"), F.col("log_return").alias("rb"))
-    both = a.join(b, on=[BASE, DATE]).where(F.col("currency_a") < F.col("currency_b"))
-    stats = both.groupBy(BASE, "currency_a", "currency_b").agg(
-        F.count(F.lit(1)).alias("common_days"),
-        F.covar_samp("ra", "rb").alias("cov"),
-        F.stddev_samp("ra").alias("sa"),
-        F.stddev_samp("rb").alias("sb"),
-    )
-    # cov / (sa * sb) is Pearson's r; a constant series has sa or sb = 0 and gets null.
-    return stats.where(F.col("common_days") >= min_common_days).select(
-        BASE, "currency_a", "currency_b", "common_days",
-        F.try_divide(F.col("cov"), F.col("sa") * F.col("sb")).alias("correlation"),
-    )
+    returns = log_returns(rates).select(BASE, CURRENCY, DATE, "log_return", F.trunc(DATE, "quarter").alias("block"))
+    blocks = returns.groupBy(BASE, "block").applyInPandas(_block_moments, BLOCK_MOMENTS_DDL)
+    pair = [BASE, "currency_a", "currency_b"]
+    # One row per pair holding its blocks (at most one per quarter of the span).
+    grouped = blocks.groupBy(*pair).agg(
+        F.collect_list(F.struct("n", "mean_a", "mean_b", "m2_a", "m2_b", "co_m")).alias("blocks"),
+        F.sum("n").alias("common_days"),
+        (F.min("min_a") == F.max("max_a")).alias("flat_a"),
+        (F.min("min_b") == F.max("max_b")).alias("flat_b"),
+    ).where(F.col("common_days") >= min_common_days)
+
+    def over_blocks(term) -> F.Column:
+        return F.aggregate("blocks", F.lit(0.0), lambda acc, b: acc + term(b))
+
+    with_means = grouped.withColumn(
+        "mu_a", over_blocks(lambda b: b["n"] * b["mean_a"]) / F.col("common_days")
+    ).withColumn("mu_b", over_blocks(lambda b: b["n"] * b["mean_b"]) / F.col("common_days"))
+    m2_a = over_blocks(lambda b: b["m2_a"] + b["n"] * (b["mean_a"] - F.col("mu_a")) * (b["mean_a"] - F.col("mu_a")))
+    m2_b = over_blocks(lambda b: b["m2_b"] + b["n"] * (b["mean_b"] - F.col("mu_b")) * (b["mean_b"] - F.col("mu_b")))
+    co_m = over_blocks(lambda b: b["co_m"] + b["n"] * (b["mean_a"] - F.col("mu_a")) * (b["mean_b"] - F.col("mu_b")))
+    spread = F.sqrt(F.greatest(m2_a, F.lit(0.0)) * F.greatest(m2_b, F.lit(0.0)))
+    correlation = F.when(~F.col("flat_a") & ~F.col("flat_b"), F.try_divide(co_m, spread))
+    return with_means.select(*pair, "common_days", correlation.alias("correlation"))
 
 
 def approx_move_quantiles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -20,7 +20,7 @@ def plan_text(df, mode: str = "formatted") -> str:
 JOBS = [
     streak_jobs.streak_report, streak_jobs.streak_report_literal, streak_jobs.rate_streaks,
     streak_jobs.current_streaks, quality_jobs.check_unique, series_jobs.fill_missing_dates,
-    series_jobs.return_correlation, series_jobs.usd_cross_rates, series_jobs.best_conversion_path,
+    series_jobs.usd_cross_rates, series_jobs.best_conversion_path,
     landing_jobs.csv_row_rejects, service_jobs.flatten_rates, service_jobs.response_audit,
     publish_jobs.sql_query,
 ]
@@ -73,3 +73,9 @@ def test_header_side_is_the_broadcast_side(spark, sf0001):
 def test_each_body_is_parsed_once(spark, sf0001):
     text = plan_text(service_jobs.flatten_rates(spark, sf0001), "simple")
     assert text.count("parseJson") == 1
+
+
+def test_correlation_runs_python_once_on_quarter_blocks(spark, sf0001):
+    text = plan_text(series_jobs.return_correlation(spark, sf0001), "simple")
+    assert text.count("FlatMapGroupsInPandas") == 1
+    assert "FlatMapGroupsInPandas [base_currency_symbol" in text and "block" in text
