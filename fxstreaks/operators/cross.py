@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxstreaks.operators.rates import usable_daily_rates
@@ -60,24 +61,65 @@ def rates_on(rates: DataFrame, on_date: dt.date) -> DataFrame:
 def arbitrage_loops(rates: DataFrame, on_date: dt.date, min_gain_pct: float = 0.2) -> DataFrame:
     """Loops base_a -> quote_a -> base_b -> quote_b -> base_a returning over ``min_gain_pct``.
 
-    First each two bases meet on every quote they share (join on the quote),
-    then two such meetings of the same bases form a loop (join on the bases).
-    Only the rates of one date take part.
+    For two bases, each shared quote Q gives a cross rate x_Q = r(a, Q) / r(b, Q),
+    and the loop through Q1 and Q2 gains max(x1 / x2, x2 / x1) - 1.  So a loop
+    qualifies exactly when the two log cross rates differ by more than
+    ln(1 + min_gain_pct / 100).  The quotes of each base pair are sorted by
+    log cross rate; a range window counts how many lie within the threshold
+    above each quote, and only the positions beyond it are generated and
+    joined back.  The work therefore follows the number of qualifying loops,
+    not the square of the quotes.  Candidates are re-checked with the exact
+    product formula.  Only the rates of one date take part.
     """
     day = rates_on(rates, on_date).select(BASE, CURRENCY, RATE)
-    a = day.select(F.col(BASE).alias("base_a"), CURRENCY, F.col(RATE).alias("ra"))
-    b = day.select(F.col(BASE).alias("base_b"), CURRENCY, F.col(RATE).alias("rb"))
+    a = day.select(F.col(BASE).alias("base_a"), CURRENCY, F.col(RATE).alias("r_a"))
+    b = day.select(F.col(BASE).alias("base_b"), CURRENCY, F.col(RATE).alias("r_b"))
     shared = a.join(b, on=CURRENCY).where(F.col("base_a") < F.col("base_b"))
-    one = shared.select("base_a", "base_b", F.col(CURRENCY).alias("quote_a"),
-                        F.col("ra").alias("r_a1"), F.col("rb").alias("r_b1"))
-    two = shared.select("base_a", "base_b", F.col(CURRENCY).alias("quote_b"),
-                        F.col("ra").alias("r_a2"), F.col("rb").alias("r_b2"))
-    loops = one.join(two, on=["base_a", "base_b"]).where(F.col("quote_a") < F.col("quote_b"))
-    p = F.col("r_a1") * F.col("r_b2") / (F.col("r_b1") * F.col("r_a2"))
-    gain = (F.greatest(p, F.lit(1.0) / p) - F.lit(1.0)) * F.lit(100.0)
-    return loops.select("base_a", "base_b", "quote_a", "quote_b", gain.alias("gain_pct")).where(
-        F.col("gain_pct") > min_gain_pct
+    group = ["base_a", "base_b"]
+    threshold = math.log1p(min_gain_pct / 100.0)
+    sorted_quotes = Window.partitionBy(*group).orderBy("log_x")
+    with_log = shared.withColumn("log_x", F.log(F.col("r_a")) - F.log(F.col("r_b")))
+    quotes = with_log.select(
+        *group,
+        F.col(CURRENCY).alias("quote"),
+        "r_a",
+        "r_b",
+        "log_x",
+        F.row_number().over(sorted_quotes).alias("position"),
+        F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("quotes"),
+        # Quotes at or below log_x + threshold (a small margin keeps borderline loops for the exact check).
+        (
+            F.rank().over(sorted_quotes)
+            - 1
+            + F.expr(
+                "count(1) OVER (PARTITION BY base_a, base_b ORDER BY log_x "
+                f"RANGE BETWEEN CURRENT ROW AND {threshold * (1 - 1e-9)!r} FOLLOWING)"
+            )
+        ).alias("within"),
+    )
+    lower = quotes.where(F.col("within") < F.col("quotes")).select(
+        *group,
+        F.col("quote").alias("q_low"),
+        F.col("r_a").alias("ra_low"),
+        F.col("r_b").alias("rb_low"),
+        F.explode(F.sequence(F.col("within") + 1, F.col("quotes"))).alias("position"),
     )
+    upper = quotes.select(
+        *group, "position", F.col("quote").alias("q_high"), F.col("r_a").alias("ra_high"), F.col("r_b").alias("rb_high")
+    )
+    pairs = lower.join(upper, on=[*group, "position"])
+    first_low = F.col("q_low") < F.col("q_high")
+    quote_a = F.when(first_low, F.col("q_low")).otherwise(F.col("q_high"))
+    quote_b = F.when(first_low, F.col("q_high")).otherwise(F.col("q_low"))
+    r_a1 = F.when(first_low, F.col("ra_low")).otherwise(F.col("ra_high"))
+    r_b1 = F.when(first_low, F.col("rb_low")).otherwise(F.col("rb_high"))
+    r_a2 = F.when(first_low, F.col("ra_high")).otherwise(F.col("ra_low"))
+    r_b2 = F.when(first_low, F.col("rb_high")).otherwise(F.col("rb_low"))
+    p = r_a1 * r_b2 / (r_b1 * r_a2)
+    gain = (F.greatest(p, F.lit(1.0) / p) - F.lit(1.0)) * F.lit(100.0)
+    return pairs.select(
+        *group, quote_a.alias("quote_a"), quote_b.alias("quote_b"), gain.alias("gain_pct")
+    ).where(F.col("gain_pct") > min_gain_pct)
 
 
 def best_conversion_path(rates: DataFrame, on_date: dt.date, hops: int = 4, start: str = DOLLAR) -> DataFrame:
