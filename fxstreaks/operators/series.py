@@ -76,6 +76,36 @@ def rate_gaps(rates: DataFrame, max_gap_days: int = 7) -> DataFrame:
     )
 
 
+def pair_drawdowns(rates: DataFrame) -> DataFrame:
+    """Each pair's largest peak-to-trough decline of its usable, positive rates.
+
+    A running maximum per pair (one window, bounded by the date span) gives
+    every date's peak so far and the earliest date that peak was reached; the
+    trough is the date with the deepest fall below its peak (the earliest on
+    ties).  Pairs that never fell below an earlier peak are not listed.
+    """
+    daily = usable_daily_rates(rates).where(F.col(RATE) > 0)
+    so_far = pair_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The largest rate so far, the earliest date on ties (largest negated day number).
+    peak = F.max(F.struct(F.col(RATE).alias("rate"), (-F.unix_date(DATE)).alias("day"))).over(so_far)
+    marked = daily.withColumn("peak", peak).select(
+        BASE,
+        CURRENCY,
+        DATE,
+        RATE,
+        F.col("peak.rate").alias("peak_rate"),
+        F.date_from_unix_date(-F.col("peak.day")).alias("peak_date"),
+    ).withColumn("drawdown_pct", (F.col(RATE) - F.col("peak_rate")) / F.col("peak_rate") * F.lit(100.0))
+    deepest = marked.groupBy(*PAIR).agg(
+        F.min_by(
+            F.struct("peak_date", "peak_rate", F.col(DATE).alias("trough_date"), F.col(RATE).alias("trough_rate"),
+                     "drawdown_pct"),
+            F.struct("drawdown_pct", DATE),
+        ).alias("worst")
+    )
+    return deepest.select(*PAIR, "worst.*").where(F.col("drawdown_pct") < 0)
+
+
 def fill_missing_dates(rates: DataFrame) -> DataFrame:
     """Every calendar day from each pair's first to last usable date, rates carried forward.
 

@@ -86,6 +86,34 @@ FROM (
 ) AS g WHERE next_date - rate_date > 7"""
 
 
+def pair_drawdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Each pair's largest fall from an earlier peak, with its dates."""
+    return series.pair_drawdowns(_rates(spark, root))
+
+
+PAIR_DRAWDOWNS_SQL = "WITH " + USABLE + """,
+positive AS (SELECT * FROM usable WHERE exchange_rate > 0),
+peaks AS (
+  SELECT *, max(exchange_rate) OVER (PARTITION BY base_currency_symbol, currency_symbol ORDER BY rate_date
+                                     ROWS UNBOUNDED PRECEDING) AS peak_rate
+  FROM positive
+),
+troughs AS (
+  SELECT * FROM (
+    SELECT *, (exchange_rate - peak_rate) / peak_rate * 100 AS drawdown_pct,
+           row_number() OVER (PARTITION BY base_currency_symbol, currency_symbol
+                              ORDER BY (exchange_rate - peak_rate) / peak_rate * 100, rate_date) AS pick
+    FROM peaks
+  ) AS d WHERE pick = 1 AND drawdown_pct < 0
+)
+SELECT t.base_currency_symbol, t.currency_symbol,
+       (SELECT min(p.rate_date) FROM positive p
+        WHERE p.base_currency_symbol = t.base_currency_symbol AND p.currency_symbol = t.currency_symbol
+          AND p.rate_date <= t.rate_date AND p.exchange_rate = t.peak_rate) AS peak_date,
+       t.peak_rate, t.rate_date AS trough_date, t.exchange_rate AS trough_rate, t.drawdown_pct
+FROM troughs t"""
+
+
 def fill_missing_dates(spark: SparkSession, root: str) -> DataFrame:
     """A dense daily series per pair with the last known rate carried forward."""
     return series.fill_missing_dates(_rates(spark, root))
