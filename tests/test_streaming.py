@@ -101,3 +101,41 @@ def test_alerts_once_per_streak(spark):
     got = [(r.currency_symbol, r.since_date, r.current_length) for r in alerts.collect()]
     # CAD rises every day from 2024-01-02: alerted in the first batch only.
     assert got == [("CAD", dt.date(2024, 1, 2), 4)]
+
+
+RESPONSES = (
+    "request_id bigint, requested_at timestamp, base string, symbols string, start_date string, "
+    "end_date string, status_code int, body string"
+)
+
+
+def response(request_id, hour, rates, status=200):
+    # Made-up rate-service response for the test.
+    body = '{"success": true, "rates": %s}' % rates
+    return (request_id, dt.datetime(2024, 1, 10, hour), "USD", "CAD, eur", "2024-01-01", "2024-01-05", status, body)
+
+
+def test_response_stream_restart_and_later_request_wins(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = f"{work}/landing"
+    first = [response(1, 8, '{"2024-01-02": {"CAD": 1.4, "EUR": 0.9, "JPY": 140}}'),
+             response(2, 9, '{"2024-01-03": {"CAD": null}}')]
+    # Arrives later but was requested earlier: it must not override request 1.
+    second = [response(3, 7, '{"2024-01-02": {"CAD": 1.1}, "2024-01-04": {"CAD": 1.5}}'),
+              response(4, 10, '{"2024-01-01": {"CAD": 1.2}}', status=500)]
+    spark.createDataFrame(first, RESPONSES).coalesce(1).write.mode("append").parquet(landing)
+    stream = arrivals.read_landing(spark, landing, arrivals.RESPONSES_SCHEMA)
+    arrivals.apply_responses(spark, stream, stored(spark), f"{work}/s", f"{work}/c")
+    spark.createDataFrame(second, RESPONSES).coalesce(1).write.mode("append").parquet(landing)
+    stream = arrivals.read_landing(spark, landing, arrivals.RESPONSES_SCHEMA)
+    final = arrivals.apply_responses(spark, stream, stored(spark), f"{work}/s", f"{work}/c")
+    got = sorted(tuple(r) for r in final.collect())
+    assert got == sorted([
+        ("USD", "CAD", dt.date(2024, 1, 1), 1.1),
+        ("USD", "CAD", dt.date(2024, 1, 2), 1.4),
+        ("USD", "CAD", dt.date(2024, 1, 3), 1.3),
+        ("USD", "CAD", dt.date(2024, 1, 4), 1.5),
+        ("USD", "EUR", dt.date(2024, 1, 1), 0.9),
+        ("USD", "EUR", dt.date(2024, 1, 1), 0.9),
+        ("USD", "EUR", dt.date(2024, 1, 2), 0.9),
+    ])
