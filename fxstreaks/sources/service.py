@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fxstreaks.schema import BASE, CURRENCY
 
 RESPONSE_DDL = (
-    "request_id bigint, requested_at timestamp, base string, symbols string, start_date string, "
+    "request_id bigint, requested_at timestamp_ntz, base string, symbols string, start_date string, "
     "end_date string, status_code int, body string"
 )
 

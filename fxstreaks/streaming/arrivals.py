@@ -36,18 +36,18 @@ from fxstreaks.schema import BASE, CURRENCY, PAIR, RATE, RATE_COLUMNS, REPORT_DD
 from fxstreaks.sources import landed_csv
 from fxstreaks.sources import responses as rs
 
-LINES_SCHEMA = "file_id bigint, file_name string, landed_at timestamp, line_no int, line string"
+LINES_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, line_no int, line string"
 RESPONSES_SCHEMA = (
-    "request_id bigint, requested_at timestamp, base string, symbols string, start_date string, "
+    "request_id bigint, requested_at timestamp_ntz, base string, symbols string, start_date string, "
     "end_date string, status_code int, body string"
 )
 LANDED_LOG_SCHEMA = (
     "base_currency_symbol string, currency_symbol string, rate_date date, exchange_rate double, "
-    "landed_at timestamp, file_id bigint, line_no int"
+    "landed_at timestamp_ntz, file_id bigint, line_no int"
 )
 RESPONSE_LOG_SCHEMA = (
     "base_currency_symbol string, currency_symbol string, rate_date date, exchange_rate double, "
-    "requested_at timestamp, request_id bigint"
+    "requested_at timestamp_ntz, request_id bigint"
 )
 ALERT_SCHEMA = (
     "base_currency_symbol string, currency_symbol string, last_date date, since_date date, "

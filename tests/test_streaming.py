@@ -11,7 +11,7 @@ from fxstreaks.schema import RATES_SCHEMA
 from fxstreaks.streaming import arrivals
 from tests.compare import canon_rows, spark_rows
 
-LINES = "file_id bigint, file_name string, landed_at timestamp, line_no int, line string"
+LINES = "file_id bigint, file_name string, landed_at timestamp_ntz, line_no int, line string"
 
 
 def landed_file(file_id, landed_at, header, body):
@@ -104,7 +104,7 @@ def test_alerts_once_per_streak(spark):
 
 
 RESPONSES = (
-    "request_id bigint, requested_at timestamp, base string, symbols string, start_date string, "
+    "request_id bigint, requested_at timestamp_ntz, base string, symbols string, start_date string, "
     "end_date string, status_code int, body string"
 )
 
