@@ -74,7 +74,8 @@ def cutoff_condition(as_of: dt.datetime | Column | None, lookback: dt.timedelta
     elif isinstance(as_of, Column):
         as_of_col = as_of
     else:
-        as_of_col = F.lit(as_of).cast("timestamp_ntz")
+        # From text, so the wall-clock time does not shift with any time zone.
+        as_of_col = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     cutoff = as_of_col - F.make_dt_interval(
         F.lit(lookback.days), F.lit(0), F.lit(0), F.lit(lookback.seconds + lookback.microseconds / 1e6)
     )
