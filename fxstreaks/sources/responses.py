@@ -174,3 +174,36 @@ def symbol_changes(symbol_responses: DataFrame) -> DataFrame:
         F.max("requested_at").alias("last_seen"),
         F.count(F.lit(1)).alias("responses"),
     )
+
+
+def read_response_files(spark, paths) -> DataFrame:
+    """Landed rate-service reply files as response rows, one per file.
+
+    Each file is read whole; the request id is a hash of its path, the
+    request time its modification time and the status 200 (a landed reply).
+    Base and dates come from the reply itself; symbols list the codes it
+    carries.  The rows feed the same classification and loads as the stored
+    response table.
+    """
+    files = spark.read.format("text").option("wholetext", True).load(paths)
+    doc = F.try_parse_json(F.col("value"))
+    carried = F.array_sort(
+        F.array_distinct(
+            F.flatten(
+                F.transform(
+                    F.map_values(F.try_variant_get(doc, "$.rates", "map<string,variant>")),
+                    lambda day: F.map_keys(F.try_variant_get(day, "$", "map<string,variant>")),
+                )
+            )
+        )
+    )
+    return files.select(
+        F.abs(F.xxhash64(F.col("_metadata.file_path"))).alias("request_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("requested_at"),
+        F.try_variant_get(doc, "$.base", "string").alias("base"),
+        F.concat_ws(",", carried).alias("symbols"),
+        F.try_variant_get(doc, "$.start_date", "string").alias("start_date"),
+        F.try_variant_get(doc, "$.end_date", "string").alias("end_date"),
+        F.lit(200).alias("status_code"),
+        F.col("value").alias("body"),
+    )

@@ -199,3 +199,20 @@ def test_outcomes_of_odd_bodies(spark):
     assert got == {i: o for i, _, _, o in bodies}
     flat = sorted((r.currency_symbol, str(r.rate_date), r.exchange_rate) for r in rs.flatten_rates(df).collect())
     assert flat == [("CAD", "2024-01-01", 1.0), ("CAD", "2024-01-02", 1.25), ("EUR", "2024-01-01", 0.9)]
+
+
+def test_landed_reply_files_become_response_rows(spark, tmp_path):
+    from fxstreaks.sources import responses as rs
+    # Made-up reply files for the test: one good time series, one truncated.
+    (tmp_path / "a.json").write_text(json.dumps({
+        "success": True, "base": "USD", "start_date": "2024-01-01", "end_date": "2024-01-02",
+        "rates": {"2024-01-01": {"CAD": 1.3, "EUR": 0.9}, "2024-01-02": {"CAD": 1.31}}}, indent=2))
+    (tmp_path / "b.json").write_text('{"success": true, "base": "USD", "rates": {"2024-01-01": {"CA')
+    rows = rs.read_response_files(spark, str(tmp_path))
+    got = {r.body[:20]: (r.base, r.symbols, r.start_date, r.end_date) for r in rows.collect()}
+    assert sorted(got.values(), key=repr) == sorted([("USD", "CAD,EUR", "2024-01-01", "2024-01-02"),
+                                                     (None, "", None, None)], key=repr)
+    assert sorted(r.outcome for r in rs.classify(rows, "rates").collect()) == ["accepted", "no_data"]
+    loaded = rs.service_rates(rows).collect()
+    assert sorted((r.currency_symbol, str(r.rate_date), r.exchange_rate) for r in loaded) == [
+        ("CAD", "2024-01-01", 1.3), ("CAD", "2024-01-02", 1.31), ("EUR", "2024-01-01", 0.9)]
