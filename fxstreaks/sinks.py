@@ -137,11 +137,13 @@ def publish_partitioned(df: DataFrame, root: str, partition: str = "report_date"
     """Write one CSV snapshot folder per value of ``partition``.
 
     Dynamic partition overwrite replaces only the dates present in ``df``.
+    It writes to a staging folder and swaps each date in at job commit, so a
+    failing computation leaves every published date as it was; no checkpoint
+    is needed first (unlike ``publish_snapshot``, whose plain overwrite clears
+    the folder when the write starts).
     """
-    checkpoint_root(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
     (
-        materialized.repartition(partition)
+        df.repartition(partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)

@@ -143,3 +143,18 @@ def test_report_date_key(spark):
 
     row = spark.range(1).select(report_date_key(F.lit(dt.datetime(2026, 12, 3, 23, 59))).alias("k")).first()
     assert row.k == "2026-12-03.csv"
+
+
+def test_failed_partitioned_publish_keeps_published_dates(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="month-ends-")
+    good = spark.createDataFrame([(dt.date(2024, 1, 31), "USD"), (dt.date(2024, 2, 29), "EUR")], "report_date date, base string")
+    sinks.publish_partitioned(good, root)
+    # A made-up failing computation for one of the dates: the text is not a number under ANSI rules.
+    bad = spark.createDataFrame([(dt.date(2024, 1, 31), "x")], "report_date date, base string").select(
+        "report_date", F.col("base").cast("int").cast("string").alias("base"))
+    with pytest.raises(Exception):
+        sinks.publish_partitioned(bad, root)
+    kept = sinks.read_csv(spark, root, "base string, report_date date").collect()
+    assert sorted((r.report_date, r.base) for r in kept) == [(dt.date(2024, 1, 31), "USD"), (dt.date(2024, 2, 29), "EUR")]
