@@ -1,0 +1,31 @@
+"""Spreading small scans: only inputs with fewer splits than cores get a shuffle."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+import tempfile
+
+from fxstreaks.sources.tables import spread
+
+
+def plan(df) -> str:
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("simple")
+    return buffer.getvalue()
+
+
+def test_single_split_scan_is_spread(spark):
+    path = tempfile.mkdtemp(prefix="one-split-") + "/t"
+    spark.range(1000).coalesce(1).write.parquet(path)
+    df = spread(spark.read.parquet(path))
+    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "RoundRobinPartitioning" in plan(df)
+
+
+def test_many_split_scan_is_left_alone(spark):
+    path = tempfile.mkdtemp(prefix="many-splits-") + "/t"
+    spark.range(100000).repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(path)
+    df = spread(spark.read.parquet(path))
+    assert "RoundRobinPartitioning" not in plan(df)
