@@ -1,0 +1,39 @@
+"""The literal leaderboard against its reference SQL on generated tables with ties and dirt."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from fxstreaks.plans import streak_jobs
+from tests.compare import assert_same_rows
+
+row = st.tuples(
+    st.sampled_from(["USD", "EUR"]),
+    st.sampled_from(["CAD", "JPY", "GBP"]),
+    st.integers(1, 6),
+    st.sampled_from([1.0, 1.5, 2.0, 2.5, 3.0, None, float("nan")]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, min_size=1, max_size=40))
+def test_literal_report_matches_its_sql(spark, rows):
+    root = tempfile.mkdtemp(prefix="literal-")
+    table = pa.table(
+        {
+            "base_currency_symbol": [r[0] for r in rows],
+            "currency_symbol": [r[1] for r in rows],
+            "rate_date": [dt.date(2024, 1, r[2]) for r in rows],
+            "exchange_rate": pa.array([r[3] for r in rows], type=pa.float64()),
+        }
+    )
+    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
+    df = streak_jobs.streak_report_literal(spark, root)
+    assert_same_rows(df, streak_jobs.STREAK_REPORT_LITERAL_SQL, root, ordered=True)
