@@ -1,4 +1,4 @@
-"""The literal leaderboard against its reference SQL on generated tables with ties and dirt."""
+"""Leaderboards and per-pair jobs against their reference SQL on generated tables with ties and dirt."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from fxstreaks.plans import streak_jobs
+from fxstreaks.plans import series_jobs, streak_jobs
 from tests.compare import assert_same_rows
 
 row = st.tuples(
@@ -37,3 +37,27 @@ def test_literal_report_matches_its_sql(spark, rows):
     pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
     df = streak_jobs.streak_report_literal(spark, root)
     assert_same_rows(df, streak_jobs.STREAK_REPORT_LITERAL_SQL, root, ordered=True)
+
+
+PER_PAIR = [
+    (streak_jobs, "streak_report", True), (streak_jobs, "rise_flag", False), (streak_jobs, "rate_streaks", False),
+    (streak_jobs, "current_streaks", False), (series_jobs, "stale_rates", False), (series_jobs, "pair_drawdowns", False),
+]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(row, min_size=1, max_size=40))
+def test_per_pair_jobs_match_their_sql(spark, rows):
+    root = tempfile.mkdtemp(prefix="per-pair-")
+    table = pa.table(
+        {
+            "base_currency_symbol": [r[0] for r in rows],
+            "currency_symbol": [r[1] for r in rows],
+            "rate_date": [dt.date(2024, 1, r[2]) for r in rows],
+            "exchange_rate": pa.array([r[3] for r in rows], type=pa.float64()),
+        }
+    )
+    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
+    for module, job, ordered in PER_PAIR:
+        df = getattr(module, job)(spark, root)
+        assert_same_rows(df, getattr(module, f"{job.upper()}_SQL"), root, ordered=ordered)
