@@ -61,3 +61,34 @@ def test_per_pair_jobs_match_their_sql(spark, rows):
     for module, job, ordered in PER_PAIR:
         df = getattr(module, job)(spark, root)
         assert_same_rows(df, getattr(module, f"{job.upper()}_SQL"), root, ordered=ordered)
+
+
+dirty_row = st.tuples(
+    st.sampled_from(["USD", "EUR", " USD", "usd", None]),
+    st.sampled_from(["CAD", "JPY", "GBPX", None]),
+    st.one_of(st.none(), st.integers(1, 4)),
+    st.sampled_from([1.0, 1.5, 2.0, 0.0, None, float("nan"), float("inf")]),
+)
+
+QUALITY = ["check_not_null", "check_unique", "check_types", "dedupe_rates", "duplicate_conflicts",
+           "currency_coverage"]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(dirty_row, min_size=1, max_size=40))
+def test_checks_match_their_sql(spark, rows):
+    from fxstreaks.plans import quality_jobs
+
+    root = tempfile.mkdtemp(prefix="checks-")
+    table = pa.table(
+        {
+            "base_currency_symbol": pa.array([r[0] for r in rows], type=pa.string()),
+            "currency_symbol": pa.array([r[1] for r in rows], type=pa.string()),
+            "rate_date": pa.array([None if r[2] is None else dt.date(2024, 1, r[2]) for r in rows], type=pa.date32()),
+            "exchange_rate": pa.array([r[3] for r in rows], type=pa.float64()),
+        }
+    )
+    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
+    for job in QUALITY:
+        df = getattr(quality_jobs, job)(spark, root)
+        assert_same_rows(df, getattr(quality_jobs, f"{job.upper()}_SQL"), root)
