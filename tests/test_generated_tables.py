@@ -34,7 +34,8 @@ def test_literal_report_matches_its_sql(spark, rows):
             "exchange_rate": pa.array([r[3] for r in rows], type=pa.float64()),
         }
     )
-    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
+    # Without column statistics: Parquet min/max leave NaN out, which DuckDB may read as "no NaN here".
+    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"), write_statistics=False)
     df = streak_jobs.streak_report_literal(spark, root)
     assert_same_rows(df, streak_jobs.STREAK_REPORT_LITERAL_SQL, root, ordered=True)
 
@@ -57,7 +58,8 @@ def test_per_pair_jobs_match_their_sql(spark, rows):
             "exchange_rate": pa.array([r[3] for r in rows], type=pa.float64()),
         }
     )
-    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
+    # Without column statistics: Parquet min/max leave NaN out, which DuckDB may read as "no NaN here".
+    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"), write_statistics=False)
     for module, job, ordered in PER_PAIR:
         df = getattr(module, job)(spark, root)
         assert_same_rows(df, getattr(module, f"{job.upper()}_SQL"), root, ordered=ordered)
@@ -88,7 +90,8 @@ def test_checks_match_their_sql(spark, rows):
             "exchange_rate": pa.array([r[3] for r in rows], type=pa.float64()),
         }
     )
-    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"))
+    # Without column statistics: Parquet min/max leave NaN out, which DuckDB may read as "no NaN here".
+    pq.write_table(table, os.path.join(root, "exchange_rates.parquet"), write_statistics=False)
     for job in QUALITY:
         df = getattr(quality_jobs, job)(spark, root)
         assert_same_rows(df, getattr(quality_jobs, f"{job.upper()}_SQL"), root)
