@@ -14,10 +14,15 @@ components of these links.
    are seldom among the rarest.
 3. Within a posting list, sketches count the collisions on all coordinates.
    First, documents are tied to a few leaders, so a group of copies gives one
-   candidate for each copy and not one for each pair. Then documents outside a
-   list's main component look for their best partner in every other component,
-   and last for all partners there. Every candidate is confirmed on the full
-   shingle sets.
+   candidate for each copy and not one for each pair. Most lists then hold one
+   component and are done.
+4. In the others, documents outside the list's main component look for their
+   best partner in every other component, and last for all partners there. These
+   documents get a finer sketch, one bit of each of 2,048 minimum hashes, which
+   tells a similarity of 0.65 from one of 0.75. A pair at 0.75 differs in too
+   many bits about once in 30,000 times.
+
+Every candidate is confirmed on the full shingle sets.
 
 Long lists are split into shards; only the documents outside the main
 component are copied to every shard. Words are separated by ASCII white space,
@@ -54,8 +59,9 @@ SHINGLE_WORDS = 5
 COORDINATES = 128
 POSTED = 32
 POSTED_MATCHES = 13
-SKETCH_MATCHES = 76
 LEADER_MATCHES = 90
+BITS = 2048
+BIT_MATCHES = 1732
 SHARD_ROWS = 8192
 
 SPACE = byte_table(b" \t\n\v\f\r")
@@ -113,6 +119,19 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _bit_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit for each of ``BITS`` minimum hashes; every product gives two 32-bit hashes."""
+    factors = mix(np.arange(1, BITS // 2 + 1, dtype=np.uint64) + BASES[1]) | np.uint64(1)
+    for batch in chunks(batches, "text"):
+        found, text = shingles(batch.column("text"))
+        at = np.searchsorted(text, np.arange(batch.num_rows))
+        lowest = np.empty((batch.num_rows, BITS), np.uint64)
+        for k, factor in enumerate(factors):
+            lowest[:, 2 * k : 2 * k + 2] = np.minimum.reduceat((found * factor).view(np.uint32).reshape(-1, 2), at)
+        bits = np.packbits((mix(lowest) & np.uint64(1)).astype(bool), axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([row.tobytes() for row in bits])], names=["id", "bits"])
+
+
 def _posting_lists(classes: DataFrame) -> DataFrame:
     """``list`` and ``id`` for each document's rarest shared coordinate values."""
     posts = classes.select("id", F.posexplode("posted").alias("coordinate", "value")).select(
@@ -182,7 +201,7 @@ def _across(every: bool):
         for batch in _groups(batches):
             names = ("id", "list", "shard", "component", "outside")
             ids, lists, shards, component, outside = (batch.column(n).to_numpy(zero_copy_only=False) for n in names)
-            sketch = _bytes(batch.column("sketch"))
+            bits = texts_of(batch.column("bits")).data.reshape(-1, BITS // 8).copy().view(np.uint64)
             cuts = np.flatnonzero((lists[1:] != lists[:-1]) | (shards[1:] != shards[:-1])) + 1
             low = np.concatenate(([0], cuts))
             high = np.concatenate((cuts, [len(ids)]))
@@ -190,8 +209,8 @@ def _across(every: bool):
             for start, end in zip(low.tolist(), high.tolist(), strict=True):
                 asks, offers = np.flatnonzero(outside[start:end]) + start, np.flatnonzero(~outside[start:end]) + start
                 for x in asks.tolist():
-                    same = (sketch[offers] == sketch[x]).sum(1)
-                    good = (same >= SKETCH_MATCHES) & (component[offers] != component[x])
+                    same = BITS - np.bitwise_count(bits[offers] ^ bits[x]).sum(1, dtype=np.int64)
+                    good = (same >= BIT_MATCHES) & (component[offers] != component[x])
                     partner, same = offers[good], same[good]
                     if not every and len(partner) > 1:
                         order = np.lexsort((-same, component[partner]))
@@ -225,7 +244,7 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
 
-def _outsiders(lists: DataFrame, labels: DataFrame) -> DataFrame:
+def _outsiders(lists: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
     """Lists that still hold several components, in shards, with the rows that search them."""
     labelled = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"))
@@ -240,7 +259,9 @@ def _outsiders(lists: DataFrame, labels: DataFrame) -> DataFrame:
     asking = rows.where("component <> main").withColumns(
         {"shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "outside": F.lit(True)}
     )
-    return own.unionByName(asking).select("list", "shard", "id", "component", "outside", "sketch")
+    rows = stored(own.unionByName(asking).select("list", "shard", "id", "component", "outside"), "outsiders")
+    sketched = members.join(rows.select("id").distinct(), "id").select("id", "text").mapInArrow(_bit_sketch, "id long, bits binary")
+    return rows.join(sketched, "id")
 
 
 def _grouped(rows: DataFrame, search) -> DataFrame:
@@ -280,7 +301,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _links(_grouped(sharded.select("list", "shard", "id", "sketch"), _tie_to_leaders), members)
     labels = connected_components(links)
     for every in (False, True):
-        links = _links(_grouped(_outsiders(lists, labels), _across(every)), members)
+        links = _links(_grouped(_outsiders(lists, labels, members), _across(every)), members)
         names = labels.select(F.col("id"), F.col("component"))
         for side in ("a", "b"):
             links = links.join(names.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left").withColumn(
