@@ -10,9 +10,12 @@ ever fewer positions, and a position leaves as soon as its rank is unique:
    first 32 bytes, and those with a unique rank are dropped.
 2. The rest are ranked by the whole stretch of strings that they serve. A
    stretch that occurs earlier is removed as a whole, and only the first
-   occurrence of each stretch goes on, where its anchor has several.
-3. Its 100-byte strings are ranked one by one, which settles the ends of copied
-   passages exactly.
+   occurrence of each stretch goes on.
+3. A 100-byte string reaches 34 bytes beyond its anchor on one side at least. So
+   the anchors are ranked by 66 bytes to the left and to the right, and a side
+   with a unique rank is dropped.
+4. The 100-byte strings of the remaining sides are ranked one by one, which
+   settles the ends of copied passages exactly.
 
 A rank is the earliest position of its class, taken by a grouped minimum.
 Equality is decided by 64-bit hashes of the compared bytes, at least two
@@ -41,6 +44,7 @@ from fxstreaks.llm.text_arrays import ByteHasher, Texts, chunks, count_in, texts
 
 MIN_BYTES = 100
 ANCHOR_BYTES = 32
+REACH = (MIN_BYTES - ANCHOR_BYTES) // 2
 SLICE_BYTES = 2 << 20
 FILTER_BITS = 27
 HASH_PART = np.uint64(0xFFFFFF << 40)
@@ -57,11 +61,11 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _stretches(texts: Texts, hasher: ByteHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First start, number of starts and anchor hash of every stretch of strings with one anchor."""
+def _stretches(texts: Texts, hasher: ByteHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First start, number of starts, anchor and anchor hash of every stretch of strings with one anchor."""
     n = len(texts.data) - ANCHOR_BYTES + 1
     if len(texts.data) < MIN_BYTES:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.arange(n)
     hashes = hasher(at, at + ANCHOR_BYTES)
     anchor = _lowest((hashes & HASH_PART) | at.astype(np.uint64), MIN_BYTES - ANCHOR_BYTES + 1) & PLACE_PART
@@ -72,13 +76,13 @@ def _stretches(texts: Texts, hasher: ByteHasher) -> tuple[np.ndarray, np.ndarray
     anchor = anchor[start].astype(np.int64)
     text = np.searchsorted(texts.offsets, start, "right")
     new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))) if len(start) else start
-    return start[new], np.diff(np.concatenate((new, [len(start)]))), hashes[anchor[new]]
+    return start[new], np.diff(np.concatenate((new, [len(start)]))), anchor[new], hashes[anchor[new]]
 
 
 def _anchor_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text", SLICE_BYTES):
         texts = texts_of(batch.column("text"))
-        _, _, anchor = _stretches(texts, ByteHasher(texts.data))
+        _, _, _, anchor = _stretches(texts, ByteHasher(texts.data))
         rank, count = np.unique(anchor, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), pa.array(count)], names=["anchor", "n"])
 
@@ -90,11 +94,15 @@ def _repeated_stretches(repeats):
         marks = repeats.value
         for batch in chunks(batches, "text", SLICE_BYTES):
             texts = texts_of(batch.column("text"))
-            start, count, anchor = _stretches(texts, ByteHasher(texts.data))
+            start, count, place, anchor = _stretches(texts, ByteHasher(texts.data))
             slot = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             passed = np.flatnonzero((marks[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1))
-            start, count, anchor = start[passed], count[passed], anchor[passed]
-            whole = ByteHasher(texts.data, 1)(start, start + count - 1 + MIN_BYTES)
+            start, count, place, anchor = start[passed], count[passed], place[passed], anchor[passed]
+            hasher = ByteHasher(texts.data, 1)
+            whole = hasher(start, start + count - 1 + MIN_BYTES)
+            turn = place - REACH  # strings that start up to here reach far to the left, and from here on to the right
+            left = hasher(np.maximum(turn, start), place + ANCHOR_BYTES)
+            right = hasher(place, np.minimum(place + ANCHOR_BYTES + REACH, start + count - 1 + MIN_BYTES))
             text = np.searchsorted(texts.offsets, start, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
@@ -104,8 +112,11 @@ def _repeated_stretches(repeats):
                     batch.column("tie").take(pa.array(text)),
                     pa.array(start - texts.offsets[text]),
                     pa.array(count),
+                    pa.array(turn - start),
+                    pa.array(left.view(np.int64)),
+                    pa.array(right.view(np.int64)),
                 ],
-                names=["anchor", "whole", "id", "tie", "start", "count"],
+                names=["anchor", "whole", "id", "tie", "start", "count", "turn", "left", "right"],
             )
 
     return find
@@ -187,20 +198,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = docs.sparkSession.sparkContext.broadcast(_repeat_marks(texts.select("text")))
     found = stored(
         texts.select("id", "tie", "text").mapInArrow(
-            _repeated_stretches(marks), "anchor long, whole long, id long, tie long, start long, count long"
+            _repeated_stretches(marks), "anchor long, whole long, id long, tie long, start long, count long, turn long, left long, right long"
         ),
         "stretches",
     )
     place = F.struct("id", "tie", "start")
-    ranked = found.groupBy("anchor", "whole").agg(F.min(F.struct("id", "tie", "start", "count")).alias("first"))
-    copies = found.join(ranked, ["anchor", "whole"]).where(
-        place > F.struct("first.id", "first.tie", "first.start")
+    ranked = found.groupBy("anchor", "whole").agg(
+        F.min(F.struct("id", "tie", "start", "count", "turn", "left", "right")).alias("first")
+    )
+    copies = found.join(ranked.select("anchor", "whole", F.struct("first.id", "first.tie", "first.start").alias("first")), ["anchor", "whole"]).where(
+        place > F.col("first")
     ).select("id", "tie", "start", "count")
 
-    varied = ranked.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    ends = ranked.join(varied, "anchor").groupBy("first.id", "first.tie").agg(
-        F.collect_list(F.struct("first.start", "first.count")).alias("spans")
-    )
+    sides = ranked.select("first.*").select("id", "tie", F.explode(F.array(
+        F.struct("start", F.least("count", F.col("turn") + 1).alias("count"), F.col("left").alias("rank")),
+        F.struct(
+            (F.col("start") + F.greatest("turn", F.lit(0))).alias("start"),
+            (F.col("count") - F.greatest("turn", F.lit(0))).alias("count"), F.col("right").alias("rank"),
+        ),
+    )).alias("side")).select("id", "tie", "side.*").where("count > 0")
+    shared = sides.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
+    ends = sides.join(shared, "rank").groupBy("id", "tie").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     strings = texts.join(ends, ["id", "tie"]).select("id", "tie", "text", "spans").mapInArrow(
         _single_strings, "hash_a long, hash_b long, id long, tie long, start long"
     )
