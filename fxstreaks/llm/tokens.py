@@ -16,7 +16,7 @@ import unicodedata
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 _SIMPLE = range(0x130)
 _LETTERS = "".join(chr(c) for c in _SIMPLE if unicodedata.category(chr(c))[0] == "L")
 _NUMBERS = "".join(chr(c) for c in _SIMPLE if unicodedata.category(chr(c))[0] == "N")
