@@ -271,8 +271,13 @@ def approx_quotes_per_base(rates: DataFrame, relative_sd: float = 0.01) -> DataF
 
 
 def sample_rates(rates: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """A Bernoulli sample of the stored rows, reproducible for the same seed and input."""
-    return rates.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A random sample of a table's stored rows, whatever the cluster.
+
+    ``rates`` must come straight from files: each row is kept or not by a seeded
+    hash of its file's name and its place in the file.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return rates.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
 
 
 def filter_request(

@@ -197,49 +197,3 @@ FROM streaks GROUP BY base_currency_symbol, length"""
 def streak_report_literal(spark: SparkSession, root: str) -> DataFrame:
     """The leaderboard read literally from its SQL definition, currencies mixed in streaks."""
     return report_ops.streak_report_literal(_rates(spark, root))
-
-
-STREAK_REPORT_LITERAL_SQL = """
-WITH clean AS (
-  SELECT base_currency_symbol, currency_symbol, rate_date,
-         CASE WHEN NOT isnan(exchange_rate) THEN exchange_rate END AS exchange_rate
-  FROM exchange_rates
-  WHERE base_currency_symbol IS NOT NULL AND currency_symbol IS NOT NULL AND rate_date IS NOT NULL
-),
-prev AS (
-  SELECT *, lag(exchange_rate) OVER (PARTITION BY currency_symbol
-             ORDER BY rate_date, base_currency_symbol, currency_symbol, exchange_rate NULLS LAST) AS previous_rate
-  FROM clean
-),
-flags AS (
-  SELECT *, CASE WHEN exchange_rate > previous_rate THEN 1 ELSE 0 END AS rate_change FROM prev
-),
-ids AS (
-  SELECT *, sum(CASE WHEN rate_change = 0 THEN 1 ELSE 0 END) OVER (ORDER BY rate_date) AS streak_id
-  FROM flags
-),
-positions AS (
-  SELECT *, row_number() OVER (PARTITION BY streak_id
-             ORDER BY rate_date, base_currency_symbol, currency_symbol, exchange_rate NULLS LAST) AS position
-  FROM ids WHERE rate_change = 1
-),
-metrics AS (
-  SELECT base_currency_symbol, currency_symbol,
-         max(position) OVER (PARTITION BY streak_id) AS length,
-         max(exchange_rate) OVER (PARTITION BY streak_id) AS high,
-         min(exchange_rate) OVER (PARTITION BY streak_id) AS low
-  FROM positions WHERE position > 1
-),
-averages AS (
-  SELECT base_currency_symbol, currency_symbol, round(avg(length), 6) AS avg_cons_pos_days,
-         round(avg((high - CASE WHEN low = 0 THEN NULL ELSE low / low END) * 100), 6) AS avg_cons_perc_change
-  FROM metrics GROUP BY base_currency_symbol, currency_symbol
-),
-ranked AS (
-  SELECT *, CAST(rank() OVER (ORDER BY avg_cons_pos_days DESC) AS BIGINT) AS avg_cons_pos_days_rank,
-         CAST(rank() OVER (ORDER BY avg_cons_perc_change DESC NULLS LAST) AS BIGINT) AS avg_cons_perc_change_rank
-  FROM averages
-)
-SELECT currency_symbol, avg_cons_pos_days, avg_cons_perc_change, avg_cons_pos_days_rank, avg_cons_perc_change_rank
-FROM ranked WHERE avg_cons_pos_days_rank <= 5 OR avg_cons_perc_change_rank <= 5
-ORDER BY avg_cons_pos_days_rank, avg_cons_perc_change_rank, base_currency_symbol, currency_symbol"""

@@ -35,17 +35,26 @@ def build_session(master: str | None = None, app_name: str = "fxstreaks", **conf
     return builder.getOrCreate()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set.
-    Otherwise a fresh folder is created and registered, which only makes sense
-    for single-machine runs.
+    Otherwise a fresh local folder is created and registered if Spark runs in
+    this process; on a cluster the executors could not share it, so that is an
+    error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not runs_locally(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fxstreaks-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -3,7 +3,8 @@
 Failure rules:
 
 * A table is replaced by writing a staging table first and swapping names
-  only after that write succeeded, so a failed load keeps the old table.
+  after that write succeeded, with the old table kept as a backup until the
+  swap is done, so a failed load keeps the old rows.
   (Spark refuses to overwrite a table it is reading, and a failed in-place
   overwrite would lose the old rows.)  The swap assumes one writer.
 * A snapshot is computed and checkpointed to the shared folder before the
@@ -46,7 +47,10 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    # Texts may hold line breaks, so one task reads each file; FILE_ROWS bounds it.
+    "multiLine": "true",
 }
+FILE_ROWS = 2_000_000
 
 
 def work_database(spark: SparkSession, name: str = "fxstreaks_work") -> str:
@@ -78,18 +82,41 @@ def create_tables(spark: SparkSession, database: str | None = None) -> list[str]
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Replace a catalog table's rows and schema with ``df``; return the new table.
 
-    The rows are written to ``<table>__staging`` first.  Only when that write
-    succeeds is the old table dropped and the staging table renamed, so a
-    failing ``df`` leaves the old table untouched.
+    The rows are written to ``<table>__staging`` first.  Then the old table is
+    renamed to ``<table>__backup``, the staging table takes its name, and the
+    backup is dropped.  If a rename fails, the backup gets its name back, at once
+    or at the start of the next run, so the old rows survive any failure.
     """
-    staging = f"{table}__staging"
+    staging, backup = f"{table}__staging", f"{table}__backup"
+    restore_table(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table.split('.')[-1]}")
+    if spark.catalog.tableExists(table):
+        _rename_table(spark, table, backup)
+    try:
+        _rename_table(spark, staging, table)
+    except Exception:
+        restore_table(spark, table)
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {backup}")
     return spark.table(table)
 
 
+def _rename_table(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+
+def restore_table(spark: SparkSession, table: str) -> None:
+    """Give a table left as a backup by an interrupted replacement its name back."""
+    backup = f"{table}__backup"
+    if not spark.catalog.tableExists(backup):
+        return
+    if spark.catalog.tableExists(table):
+        spark.sql(f"DROP TABLE {backup}")
+    else:
+        spark.sql(f"ALTER TABLE {backup} RENAME TO {table}")
+
+
 def copy_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Store ``df`` as a new catalog table (used to seed a table from files)."""
     df.write.mode("errorifexists").format("parquet").saveAsTable(table)
@@ -99,7 +126,7 @@ def copy_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
     """Headered CSV in the export dialect; ``single_file`` keeps one ordered file."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -147,6 +174,7 @@ def publish_partitioned(df: DataFrame, root: str, partition: str = "report_date"
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE_OPTIONS)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .partitionBy(partition)
         .csv(root)
     )

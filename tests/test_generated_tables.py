@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import tempfile
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from fxstreaks.plans import series_jobs, streak_jobs
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, canon_rows, spark_rows
 
 row = st.tuples(
     st.sampled_from(["USD", "EUR"]),
@@ -22,9 +24,37 @@ row = st.tuples(
 )
 
 
+def literal_report(rows):
+    """The mixed-currency leaderboard for (base, currency, day, rate) rows, by loops."""
+    clean = [(day, base, cur, None if r is None or math.isnan(r) else r) for base, cur, day, r in rows]
+    clean.sort(key=lambda r: (r[0], r[1], r[2], r[3] is None, r[3] or 0))
+    last, flagged = {}, []
+    for day, base, cur, rate in clean:
+        before = last.get(cur)
+        flagged.append((day, base, cur, rate, rate is not None and before is not None and rate > before))
+        last[cur] = rate
+    streaks = defaultdict(list)
+    for row in flagged:
+        if row[4]:
+            streaks[sum(1 for other in flagged if not other[4] and other[0] <= row[0])].append(row)
+    found = defaultdict(list)
+    for members in streaks.values():
+        rest = members[1:]
+        for _, base, cur, _, _ in rest:
+            high, low = max(r[3] for r in rest), min(r[3] for r in rest)
+            found[base, cur].append((len(members), (high - low / low) * 100))
+    means = {pair: tuple(round(sum(v) / len(v), 6) for v in zip(*values, strict=True)) for pair, values in found.items()}
+    out = []
+    for (_, cur), (length, gain) in means.items():
+        ranks = [1 + sum(1 for m in means.values() if m[k] > value) for k, value in enumerate((length, gain))]
+        if min(ranks) <= 5:
+            out.append((cur, length, gain, *ranks))
+    return out
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(row, min_size=1, max_size=40))
-def test_literal_report_matches_its_sql(spark, rows):
+def test_literal_report_matches_plain_python(spark, rows):
     root = tempfile.mkdtemp(prefix="literal-")
     table = pa.table(
         {
@@ -37,7 +67,7 @@ def test_literal_report_matches_its_sql(spark, rows):
     # Without column statistics: Parquet min/max leave NaN out, which DuckDB may read as "no NaN here".
     pq.write_table(table, os.path.join(root, "exchange_rates.parquet"), write_statistics=False)
     df = streak_jobs.streak_report_literal(spark, root)
-    assert_same_rows(df, streak_jobs.STREAK_REPORT_LITERAL_SQL, root, ordered=True)
+    assert canon_rows(spark_rows(df)) == canon_rows(literal_report(rows))
 
 
 PER_PAIR = [

@@ -60,3 +60,22 @@ def test_no_accepted_response_writes_nothing(spark):
     out = service_jobs.load_symbols(spark, symbols, f"{db}.currency_metadata", f"{db}.symbol_rejects")
     assert out.count() == 0
     assert not spark.catalog.tableExists(f"{db}.currency_metadata")
+
+
+def test_old_rows_survive_a_failed_rename(spark, monkeypatch):
+    table = f"{sinks.work_database(spark)}.kept"
+    sinks.replace_table(spark, spark.range(3), table)
+    rename = sinks._rename_table
+
+    def fail_on_staging(session, old, new):
+        if old.endswith("__staging"):
+            raise RuntimeError("rename refused")
+        rename(session, old, new)
+
+    monkeypatch.setattr(sinks, "_rename_table", fail_on_staging)
+    for _ in range(2):
+        with pytest.raises(RuntimeError):
+            sinks.replace_table(spark, spark.range(9), table)
+        assert spark.table(table).count() == 3
+    monkeypatch.undo()
+    assert sinks.replace_table(spark, spark.range(5), table).count() == 5
