@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstreaks.llm.components import connected_components, relabel, stored
+from fxstreaks.llm.marks import keep_marked, mark_hashes
 from fxstreaks.llm.text_arrays import (
     BASES,
     ByteHasher,
@@ -292,8 +293,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     lists = stored(_posting_lists(classes).join(classes.select("id", "sketch"), "id"), "postings")
     wanted = lists.select(F.col("id").alias("doc_id")).distinct()
+    key = F.xxhash64("doc_id").alias("hash")
+    likely = keep_marked(texts.select("doc_id", "text", key), mark_hashes(wanted.select(key)))
     members = stored(
-        texts.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), "text"), "texts"
+        likely.join(wanted, "doc_id").select(F.col("doc_id").alias("id"), "text"), "texts"
     )
 
     shards = lists.groupBy("list").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))

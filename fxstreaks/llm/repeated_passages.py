@@ -40,13 +40,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxstreaks.llm.components import stored
+from fxstreaks.llm.marks import is_marked, keep_marked, mark_hashes
 from fxstreaks.llm.text_arrays import ByteHasher, Texts, chunks, count_in, texts_of
 
 MIN_BYTES = 100
 ANCHOR_BYTES = 32
 REACH = (MIN_BYTES - ANCHOR_BYTES) // 2
-SLICE_BYTES = 2 << 20
-FILTER_BITS = 27
 HASH_PART = np.uint64(0xFFFFFF << 40)
 PLACE_PART = np.uint64((1 << 40) - 1)
 
@@ -80,7 +79,7 @@ def _stretches(texts: Texts, hasher: ByteHasher) -> tuple[np.ndarray, np.ndarray
 
 
 def _anchor_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, "text", SLICE_BYTES):
+    for batch in chunks(batches, "text"):
         texts = texts_of(batch.column("text"))
         _, _, _, anchor = _stretches(texts, ByteHasher(texts.data))
         rank, count = np.unique(anchor, return_counts=True)
@@ -92,11 +91,10 @@ def _repeated_stretches(repeats):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = repeats.value
-        for batch in chunks(batches, "text", SLICE_BYTES):
+        for batch in chunks(batches, "text"):
             texts = texts_of(batch.column("text"))
             start, count, place, anchor = _stretches(texts, ByteHasher(texts.data))
-            slot = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            passed = np.flatnonzero((marks[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1))
+            passed = is_marked(marks, anchor)
             start, count, place, anchor = start[passed], count[passed], place[passed], anchor[passed]
             hasher = ByteHasher(texts.data, 1)
             whole = hasher(start, start + count - 1 + MIN_BYTES)
@@ -124,7 +122,7 @@ def _repeated_stretches(repeats):
 
 def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every 100-byte string of the listed stretches, by two hashes."""
-    for batch in chunks(batches, "text", SLICE_BYTES):
+    for batch in chunks(batches, "text"):
         texts = texts_of(batch.column("text"))
         spans = batch.column("spans")
         text = np.repeat(np.arange(batch.num_rows), np.asarray(spans.value_lengths()))
@@ -146,7 +144,7 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the listed spans from each text's bytes."""
-    for batch in chunks(batches, "text", SLICE_BYTES):
+    for batch in chunks(batches, "text"):
         texts = texts_of(batch.column("text"))
         spans = batch.column("spans").fill_null([])
         text = np.repeat(np.arange(batch.num_rows), np.asarray(spans.value_lengths()))
@@ -170,19 +168,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _repeat_marks(texts: DataFrame) -> np.ndarray:
-    """A bitmap of 2**27 bits (16 MB), set where an anchor hash occurs twice or more."""
-    repeated = texts.mapInArrow(_anchor_ranks, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = repeated.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 AS int))")).alias("bits")
-    )
-    marks = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    found = words.toArrow()
-    marks[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return marks
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (bytes), one row per input row.
 
@@ -195,7 +180,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("tie"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    marks = docs.sparkSession.sparkContext.broadcast(_repeat_marks(texts.select("text")))
+    ranks = texts.select("text").mapInArrow(_anchor_ranks, "anchor long, n long")
+    repeated = ranks.groupBy(F.col("anchor").alias("hash")).agg(F.sum("n").alias("n")).where("n > 1")
+    marks = docs.sparkSession.sparkContext.broadcast(mark_hashes(repeated))
     found = stored(
         texts.select("id", "tie", "text").mapInArrow(
             _repeated_stretches(marks), "anchor long, whole long, id long, tie long, start long, count long, turn long, left long, right long"
@@ -219,7 +206,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )).alias("side")).select("id", "tie", "side.*").where("count > 0")
     shared = sides.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
     ends = sides.join(shared, "rank").groupBy("id", "tie").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    strings = texts.join(ends, ["id", "tie"]).select("id", "tie", "text", "spans").mapInArrow(
+    ends = stored(ends, "ends")
+    open_texts = keep_marked(texts.select("id", "tie", "text", F.col("tie").alias("hash")), mark_hashes(ends.select(F.col("tie").alias("hash"))))
+    strings = open_texts.join(ends, ["id", "tie"]).select("id", "tie", "text", "spans").mapInArrow(
         _single_strings, "hash_a long, hash_b long, id long, tie long, start long"
     )
     strings = stored(strings, "strings")

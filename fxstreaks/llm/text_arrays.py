@@ -3,7 +3,7 @@
 Spark hands Python workers Arrow batches of texts. These helpers treat the
 texts of a batch as one byte array with offsets, so that words, lines and
 n-grams of thousands of documents are found and hashed by a few NumPy calls.
-Batches are cut to a few megabytes of text first, which bounds a task's memory
+Batches are cut to about a megabyte of text first, which bounds a task's memory
 by the longest single text.
 
 Hashes are 64-bit polynomials of the bytes, finished with a bit mixer.
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95))
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
