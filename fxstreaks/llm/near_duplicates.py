@@ -18,8 +18,8 @@ components of these links.
    component and are done.
 4. In the others, documents outside the list's main component look for their
    best partner in every other component, and last for all partners there. These
-   documents get a finer sketch, one bit of each of 2,048 minimum hashes, which
-   tells a similarity of 0.65 from one of 0.75. A pair at 0.75 differs in too
+   documents get a finer sketch, one bit of each of 4,096 minimum hashes, which
+   tells a similarity of 0.7 from one of 0.75. A pair at 0.75 differs in too
    many bits about once in 30,000 times.
 
 Every candidate is confirmed on the full shingle sets.
@@ -61,8 +61,8 @@ COORDINATES = 128
 POSTED = 32
 POSTED_MATCHES = 13
 LEADER_MATCHES = 90
-BITS = 2048
-BIT_MATCHES = 1732
+BITS = 4096
+BIT_MATCHES = 3499
 SHARD_ROWS = 8192
 
 SPACE = byte_table(b" \t\n\v\f\r")
