@@ -16,11 +16,9 @@ components of these links.
    First, documents are tied to a few leaders, so a group of copies gives one
    candidate for each copy and not one for each pair. Most lists then hold one
    component and are done.
-4. In the others, documents outside the list's main component look for their
-   best partner in every other component, and last for all partners there. These
-   documents get a finer sketch, one bit of each of 4,096 minimum hashes, which
-   tells a similarity of 0.7 from one of 0.75. A pair at 0.75 differs in too
-   many bits about once in 30,000 times.
+4. In the others, documents outside the list's main component are compared with
+   the other components on their full shingle sets. A link merges two components
+   at once, so a list gives fewer links than it has documents.
 
 Every candidate is confirmed on the full shingle sets.
 
@@ -61,9 +59,9 @@ COORDINATES = 128
 POSTED = 32
 POSTED_MATCHES = 13
 LEADER_MATCHES = 90
-BITS = 4096
-BIT_MATCHES = 3499
+NEAR_MATCHES = 74
 SHARD_ROWS = 8192
+SHARD_SHINGLES = 1 << 20
 
 SPACE = byte_table(b" \t\n\v\f\r")
 LOWER = np.arange(256, dtype=np.uint8)
@@ -120,17 +118,14 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bit_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bit for each of ``BITS`` minimum hashes; every product gives two 32-bit hashes."""
-    factors = mix(np.arange(1, BITS // 2 + 1, dtype=np.uint64) + BASES[1]) | np.uint64(1)
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles as 32-bit hashes, packed into one binary value."""
     for batch in chunks(batches, "text"):
         found, text = shingles(batch.column("text"))
-        at = np.searchsorted(text, np.arange(batch.num_rows))
-        lowest = np.empty((batch.num_rows, BITS), np.uint64)
-        for k, factor in enumerate(factors):
-            lowest[:, 2 * k : 2 * k + 2] = np.minimum.reduceat((found * factor).view(np.uint32).reshape(-1, 2), at)
-        bits = np.packbits((mix(lowest) & np.uint64(1)).astype(bool), axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([row.tobytes() for row in bits])], names=["id", "bits"])
+        offsets = 4 * np.searchsorted(text, np.arange(batch.num_rows + 1))
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(found.astype(np.uint32))]
+        sets = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), sets], names=["id", "shingles"])
 
 
 def _posting_lists(classes: DataFrame) -> DataFrame:
@@ -195,34 +190,45 @@ def _tie_to_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _pairs(*(np.concatenate(side) for side in zip(*found, strict=True)))
 
 
-def _across(every: bool):
-    """Pair documents outside a list's main component with those of other components."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _groups(batches):
-            names = ("id", "list", "shard", "component", "outside")
-            ids, lists, shards, component, outside = (batch.column(n).to_numpy(zero_copy_only=False) for n in names)
-            bits = texts_of(batch.column("bits")).data.reshape(-1, BITS // 8).copy().view(np.uint64)
-            cuts = np.flatnonzero((lists[1:] != lists[:-1]) | (shards[1:] != shards[:-1])) + 1
-            low = np.concatenate(([0], cuts))
-            high = np.concatenate((cuts, [len(ids)]))
-            found_a, found_b = [], []
-            for start, end in zip(low.tolist(), high.tolist(), strict=True):
-                asks, offers = np.flatnonzero(outside[start:end]) + start, np.flatnonzero(~outside[start:end]) + start
-                for x in asks.tolist():
-                    same = BITS - np.bitwise_count(bits[offers] ^ bits[x]).sum(1, dtype=np.int64)
-                    good = (same >= BIT_MATCHES) & (component[offers] != component[x])
-                    partner, same = offers[good], same[good]
-                    if not every and len(partner) > 1:
-                        order = np.lexsort((-same, component[partner]))
-                        partner = partner[order]
-                        partner = partner[np.concatenate(([True], component[partner[1:]] != component[partner[:-1]]))]
-                    found_a.append(np.full(len(partner), ids[x]))
-                    found_b.append(ids[partner])
-            if found_a:
-                yield _pairs(np.concatenate(found_a), np.concatenate(found_b))
-
-    return search
+def _common(codes: np.ndarray, start: np.ndarray, size: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many of the codes in each range are wanted; no range is empty."""
+    at = np.cumsum(size) - size
+    hits = wanted[codes[np.repeat(start - at, size) + np.arange(size.sum())]]
+    return np.add.reduceat(hits, at, dtype=np.int64)
+
+
+def _join_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link documents outside a list's main component with one document of each component they resemble."""
+    for batch in _groups(batches):
+        names = ("id", "list", "shard", "component", "outside")
+        ids, lists, shards, component, outside = (batch.column(n).to_numpy(zero_copy_only=False) for n in names)
+        component, sketch, sets = component.copy(), _bytes(batch.column("sketch")), texts_of(batch.column("shingles"))
+        hashes, bounds = sets.data.view(np.uint32), sets.offsets // 4
+        sizes = np.diff(bounds)
+        cuts = np.flatnonzero((lists[1:] != lists[:-1]) | (shards[1:] != shards[:-1])) + 1
+        found_a, found_b = [], []
+        for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)], strict=True):
+            asks, offers = np.flatnonzero(outside[low:high]) + low, np.flatnonzero(~outside[low:high]) + low
+            values, codes = np.unique(hashes[bounds[low] : bounds[high]], return_inverse=True)
+            start, wanted = bounds - bounds[low], np.zeros(len(values), bool)
+            for x in asks.tolist():
+                near = offers[component[offers] != component[x]]
+                near = near[np.count_nonzero(sketch[near] == sketch[x], axis=1) >= NEAR_MATCHES]
+                if len(near) == 0:
+                    continue
+                own = codes[start[x] : start[x + 1]]
+                wanted[own] = True
+                common = _common(codes, start[near], sizes[near], wanted)
+                wanted[own] = False
+                linked = near[100 * common >= 75 * (sizes[x] + sizes[near] - common)]
+                merged, first = np.unique(component[linked], return_index=True)
+                found_a.append(np.full(len(first), ids[x]))
+                found_b.append(ids[linked[first]])
+                if len(merged):
+                    part = component[low:high]
+                    part[np.isin(part, merged)] = component[x]
+        if found_a:
+            yield _pairs(np.concatenate(found_a), np.concatenate(found_b))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,21 +254,21 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _outsiders(lists: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
     """Lists that still hold several components, in shards, with the rows that search them."""
     labelled = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"))
+    sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
     mixed = (
         sizes.groupBy("list")
-        .agg(F.sum("n").alias("rows"), F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"))
         .where("components > 1")
-        .select("list", "main", F.ceil(F.col("rows") / SHARD_ROWS).cast("int").alias("shards"))
+        .select("list", "main", F.ceil(F.col("size") / SHARD_SHINGLES).cast("int").alias("shards"))
     )
     rows = labelled.join(mixed, "list")
     own = rows.withColumns({"shard": F.pmod(F.xxhash64("id"), "shards").cast("int"), "outside": F.lit(False)})
     asking = rows.where("component <> main").withColumns(
         {"shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "outside": F.lit(True)}
     )
-    rows = stored(own.unionByName(asking).select("list", "shard", "id", "component", "outside"), "outsiders")
-    sketched = members.join(rows.select("id").distinct(), "id").select("id", "text").mapInArrow(_bit_sketch, "id long, bits binary")
-    return rows.join(sketched, "id")
+    rows = stored(own.unionByName(asking).select("list", "shard", "id", "sketch", "component", "outside"), "outsiders")
+    sets = members.join(rows.select("id").distinct(), "id").select("id", "text").mapInArrow(_shingle_sets, "id long, shingles binary")
+    return rows.join(sets, "id")
 
 
 def _grouped(rows: DataFrame, search) -> DataFrame:
@@ -291,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(*same, F.col("one.doc_id").alias("id"), "one.posted", "one.sketch"),
         "classes",
     )
-    lists = stored(_posting_lists(classes).join(classes.select("id", "sketch"), "id"), "postings")
+    lists = stored(_posting_lists(classes).join(classes.select("id", "n_shingles", "sketch"), "id"), "postings")
     wanted = lists.select(F.col("id").alias("doc_id")).distinct()
     key = F.xxhash64("doc_id").alias("hash")
     likely = keep_marked(texts.select("doc_id", "text", key), mark_hashes(wanted.select(key)))
@@ -303,14 +309,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sharded = lists.join(shards, "list").withColumn("shard", F.pmod(F.xxhash64("id"), "shards").cast("int"))
     links = _links(_grouped(sharded.select("list", "shard", "id", "sketch"), _tie_to_leaders), members)
     labels = connected_components(links)
-    for every in (False, True):
-        links = _links(_grouped(_outsiders(lists, labels, members), _across(every)), members)
-        names = labels.select(F.col("id"), F.col("component"))
-        for side in ("a", "b"):
-            links = links.join(names.withColumnsRenamed({"id": side, "component": f"of_{side}"}), side, "left").withColumn(
-                side, F.coalesce(f"of_{side}", side)
-            ).drop(f"of_{side}")
-        labels = stored(relabel(labels, connected_components(links)), "labels")
+    links = _links(_grouped(_outsiders(lists, labels, members), _join_components), members)
+    for side in ("a", "b"):
+        names = labels.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
+        links = links.join(names, side, "left").withColumn(side, F.coalesce(f"of_{side}", side)).drop(f"of_{side}")
+    labels = stored(relabel(labels, connected_components(links)), "labels")
 
     named = filled.select("doc_id", *same).join(classes.select(*same, "id"), same, "left").join(labels, "id", "left")
     grouped = named.select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
