@@ -157,21 +157,29 @@ BLOCK_MOMENTS_DDL = (
 )
 
 
+TILE_CURRENCIES = 256
+
+
 def _block_moments(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairwise moments over common days of one base and calendar quarter.
+    """Pairwise moments over common days of one base, calendar quarter and pair of currency tiles.
 
     For every two currencies a < b that share days in the block: the number
     of common days, the means of both series over those days, their centred
     sums of squares and cross products, and the extremes of both series (to
-    recognise a constant series exactly).
+    recognise a constant series exactly).  Each series is centred on its own
+    block mean first, so steady drifts keep their digits.  An infinite return
+    makes the moments NaN, but only for pairs that have it on a common day.
     """
     days, day_index = np.unique(block["rate_date"].to_numpy(), return_inverse=True)
     names, name_index = np.unique(block["currency_symbol"].to_numpy(dtype=str), return_inverse=True)
     x = np.full((len(days), len(names)), np.nan)
     x[day_index, name_index] = block["log_return"].to_numpy(dtype="float64")
     present = ~np.isnan(x)
-    x0 = np.where(present, x, 0.0)
+    finite = np.isfinite(x)
+    shift = np.where(finite, x, 0.0).sum(axis=0) / np.maximum(finite.sum(axis=0), 1)
+    x0 = np.where(finite, x - shift, 0.0)
     mask = present.astype("float64")
+    infinite = (present & ~finite).astype("float64").T @ mask
     n = mask.T @ mask
     sums = x0.T @ mask
     squares = (x0 * x0).T @ mask
@@ -184,21 +192,24 @@ def _block_moments(block: pd.DataFrame) -> pd.DataFrame:
         highs[i] = np.where(both, x[:, [i]], -np.inf).max(axis=0)
     a_idx, b_idx = np.triu_indices(len(names), k=1)
     count = n[a_idx, b_idx]
-    keep = count > 0
+    tile = np.zeros(len(names), dtype="int64")
+    tile[name_index] = block["tile"].to_numpy()
+    keep = (count > 0) & ((tile[a_idx] != tile[b_idx]) | (block["tile_a"].iloc[0] == block["tile_b"].iloc[0]))
     a_idx, b_idx, count = a_idx[keep], b_idx[keep], count[keep]
     sum_a, sum_b = sums[a_idx, b_idx], sums[b_idx, a_idx]
     mean_a, mean_b = sum_a / count, sum_b / count
+    unbounded = np.where(infinite[a_idx, b_idx] + infinite[b_idx, a_idx] > 0, np.nan, 0.0)
     return pd.DataFrame(
         {
             "base_currency_symbol": block["base_currency_symbol"].iloc[0],
             "currency_a": np.asarray(names, dtype=object)[a_idx],
             "currency_b": np.asarray(names, dtype=object)[b_idx],
             "n": count.astype("int64"),
-            "mean_a": mean_a,
-            "mean_b": mean_b,
+            "mean_a": mean_a + shift[a_idx],
+            "mean_b": mean_b + shift[b_idx],
             "m2_a": squares[a_idx, b_idx] - sum_a * mean_a,
             "m2_b": squares[b_idx, a_idx] - sum_b * mean_b,
-            "co_m": cross[a_idx, b_idx] - sum_a * mean_b,
+            "co_m": cross[a_idx, b_idx] - sum_a * mean_b + unbounded,
             "min_a": lows[a_idx, b_idx],
             "max_a": highs[a_idx, b_idx],
             "min_b": lows[b_idx, a_idx],
@@ -211,17 +222,27 @@ def return_correlation(rates: DataFrame, min_common_days: int = 30) -> DataFrame
     """Pearson correlation of daily log returns for every two currencies of one base.
 
     Only the days both currencies moved count.  Rather than joining every two
-    currencies on every common day, returns are grouped by base and quarter;
-    each block yields, per currency pair, its common-day count, means,
+    currencies on every common day, returns are grouped by base, quarter and
+    pair of currency tiles (about ``TILE_CURRENCIES`` currencies each, which
+    bounds the matrices in a task); each block yields, per currency pair, its common-day count, means,
     centred moments and extremes (a few matrix products in numpy).  Each pair
     then gathers its blocks (at most one per quarter of the span) and combines
     them exactly with the parallel-variance rule: pair means first, then each
     block's moments corrected by its offset from those means.  So the
     intermediate rows scale with pairs times quarters, not pairs times days.  A
-    constant series (equal extremes) gets a null correlation.
+    constant series (equal extremes) gets a null correlation, and so does a pair
+    with an infinite return on a common day.
     """
     returns = log_returns(rates).select(BASE, CURRENCY, DATE, "log_return", F.trunc(DATE, "quarter").alias("block"))
-    blocks = returns.groupBy(BASE, "block").applyInPandas(_block_moments, BLOCK_MOMENTS_DDL)
+    tiles = rates.where(F.col(BASE).isNotNull()).groupBy(BASE).agg(
+        F.ceil(F.count_distinct(CURRENCY) / TILE_CURRENCIES).cast("int").alias("tiles")
+    )
+    tiled = returns.join(tiles, on=BASE).withColumn("tile", F.pmod(F.xxhash64(CURRENCY), "tiles").cast("int"))
+    dealt = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        BASE, CURRENCY, DATE, "log_return", "block", "tile",
+        F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"),
+    )
+    blocks = dealt.groupBy(BASE, "block", "tile_a", "tile_b").applyInPandas(_block_moments, BLOCK_MOMENTS_DDL)
     pair = [BASE, "currency_a", "currency_b"]
     # One row per pair holding its blocks (at most one per quarter of the span).
     grouped = blocks.groupBy(*pair).agg(
@@ -242,7 +263,7 @@ def return_correlation(rates: DataFrame, min_common_days: int = 30) -> DataFrame
     co_m = over_blocks(lambda b: b["co_m"] + b["n"] * (b["mean_a"] - F.col("mu_a")) * (b["mean_b"] - F.col("mu_b")))
     spread = F.sqrt(F.greatest(m2_a, F.lit(0.0)) * F.greatest(m2_b, F.lit(0.0)))
     correlation = F.when(~F.col("flat_a") & ~F.col("flat_b"), F.try_divide(co_m, spread))
-    return with_means.select(*pair, "common_days", correlation.alias("correlation"))
+    return with_means.select(*pair, "common_days", F.nullif(correlation, F.lit(float("nan"))).alias("correlation"))
 
 
 def approx_move_quantiles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -57,7 +57,7 @@ ALERT_SCHEMA = (
 LANDING_ORDER = ["landed_at", "file_id", "line_no"]
 REQUEST_ORDER = ["requested_at", "request_id"]
 
-BatchHook = Callable[[int, DataFrame, DataFrame], None]
+BatchHook = Callable[[int, DataFrame, DataFrame, DataFrame], None]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -112,8 +112,8 @@ def apply_landed_lines(
     """Merge landed CSV lines into the rate table batch by batch.
 
     Returns the current table after the stream is drained (``available_now``),
-    or the running query otherwise.  ``on_batch(batch_id, current, landed)``
-    runs after each batch with the current table and the batch's valid rows.
+    or the running query otherwise.  ``on_batch(batch_id, lines, current, landed)``
+    runs after each batch with its raw lines, the current table and its valid rows.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -129,7 +129,7 @@ def apply_landed_lines(
         checked.unpersist()
         if on_batch is not None:
             logged = spark.read.parquet(log_path(state_root, "landed", batch_id))
-            on_batch(batch_id, current_rates_from_lines(spark, stored, state_root), logged)
+            on_batch(batch_id, batch, current_rates_from_lines(spark, stored, state_root), logged)
 
     query = _run(lines_stream, process, checkpoint, available_now)
     return current_rates_from_lines(spark, stored, state_root) if available_now else query
@@ -158,8 +158,8 @@ def refresh_on_arrival(
     is then ranked over the latest averages of each pair, one row per pair, so
     a batch costs the touched pairs' history plus one row per pair.
 
-    Each batch publishes a snapshot dated by the newest landing day in it (a
-    later batch of the same day replaces it).  Returns the leaderboard read
+    Each batch publishes a snapshot dated by the newest landing day of its lines,
+    valid or not (a later batch of the same day replaces it).  Returns the leaderboard read
     back from the last snapshot.
     """
     stats_root = f"{state_root.rstrip('/')}/pair_stats"
@@ -176,7 +176,7 @@ def refresh_on_arrival(
         ranked = report_ops.rank_pairs(latest.where(F.col(report_ops.AVG_LENGTH).isNotNull()))
         return report_ops.order_report(report_ops.top_either(ranked, top_k).select(*report_ops.REPORT_COLUMNS))
 
-    def publish(batch_id: int, current: DataFrame, landed: DataFrame) -> None:
+    def publish(batch_id: int, lines: DataFrame, current: DataFrame, landed: DataFrame) -> None:
         touched = landed.select(*PAIR).distinct()
         averages = report_ops.pair_averages(
             report_ops.report_streaks(current.join(touched, on=PAIR, how="left_semi")), min_length
@@ -184,7 +184,7 @@ def refresh_on_arrival(
         touched.join(averages, on=PAIR, how="left").write.mode("overwrite").parquet(
             log_path(state_root, "pair_stats", batch_id)
         )
-        day = landed.agg(F.max(F.to_date("landed_at"))).first()[0]
+        day = lines.agg(F.max(F.to_date("landed_at"))).first()[0]
         if day is not None:
             published.append(sinks.publish_snapshot(leaderboard(), reports_root, day.isoformat()))
 
@@ -210,7 +210,7 @@ def streak_alerts(
     per batch, like the landed rows.
     """
 
-    def alert(batch_id: int, current: DataFrame, landed: DataFrame) -> None:
+    def alert(batch_id: int, lines: DataFrame, current: DataFrame, landed: DataFrame) -> None:
         touched = landed.select(*PAIR).distinct()
         rising = streaks.current_streaks(current.join(touched, on=PAIR, how="left_semi")).where(
             F.col("current_length") >= min_length

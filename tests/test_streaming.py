@@ -90,6 +90,19 @@ def test_refresh_publishes_report_of_merged_table(spark):
     assert sorted(str(r.report_date) for r in published) == ["2024-01-05", "2024-01-06"]
 
 
+def test_batch_of_bad_lines_still_publishes(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    # Made-up landed file without a single valid line.
+    bad = landed_file(4, dt.datetime(2024, 1, 9, 8), "currency,base_currency,date,exchange_rate", ["CAD,USD,n/a,abc"])
+    land(spark, f"{work}/landing", bad)
+    report = arrivals.refresh_on_arrival(
+        spark, arrivals.read_landing(spark, f"{work}/landing", LINES), stored(spark), f"{work}/s", f"{work}/c", f"{work}/reports"
+    )
+    assert canon_rows(spark_rows(report)) == canon_rows(spark_rows(streak_report(stored(spark))))
+    published = spark.read.option("header", True).csv(f"{work}/reports").select("report_date").distinct().collect()
+    assert [str(r.report_date) for r in published] == ["2024-01-09"]
+
+
 def test_alerts_once_per_streak(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     landing = f"{work}/landing"
