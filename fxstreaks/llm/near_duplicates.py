@@ -17,8 +17,10 @@ components of these links.
    candidate for each copy and not one for each pair. Most lists then hold one
    component and are done.
 4. In the others, documents outside the list's main component are compared with
-   the other components on their full shingle sets. A link merges two components
-   at once, so a list gives fewer links than it has documents.
+   the other components on their full shingle sets, unless their sketches agree
+   on fewer than 74 coordinates (at a similarity of 0.75, about 6 cases in a
+   million). A link merges two components at once, so each document adds at most
+   one link for each component that it joins.
 
 Every candidate is confirmed on the full shingle sets.
 
