@@ -5,8 +5,9 @@ languages of a family. Texts are described by the shares of their hashed
 three-byte strings, in lower case, so a decision is the mean weight of a text's
 strings: one pass over the bytes serves all machines.
 
-Spark ML trains on a bounded sample of labelled rows, ``TRAINING_ROWS`` for each
-language at most on average. Null texts and texts without a letter are ``und``
+Training takes a bounded sample of labelled rows, ``TRAINING_ROWS`` for each
+language at most on average. Spark deals the sample out by machine, and each task
+fits its machines, so all of them are trained in one job. Null texts and texts without a letter are ``und``
 with score 0, and so is every text when nothing was labelled. A family without
 a second language needs no second step.
 """
@@ -19,8 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,8 @@ from fxstreaks.llm.text_arrays import chunks, texts_of
 
 TRAINING_ROWS = 500
 BUCKETS = 2048
+PENALTY = 1e-4
+STEPS = 300
 UNKNOWN = "und"
 # Families of languages that are easily confused; a language not listed is its own family.
 FAMILIES = {
@@ -75,17 +76,57 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         bucket, low, high = _strings(batch.column("text"))
         rows = [
-            np.bincount(bucket[a:b], minlength=BUCKETS) / max(1, b - a) for a, b in zip(low.tolist(), high.tolist(), strict=True)
+            (np.bincount(bucket[a:b], minlength=BUCKETS) / max(1, b - a)).astype(np.float32) for a, b in zip(low.tolist(), high.tolist(), strict=True)
         ]
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.list_(pa.float64()))], names=["lang", "shares"])
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.list_(pa.float32()))], names=["lang", "shares"])
 
 
-def _machine(rows: DataFrame, column: str, first: str, second: str) -> Machine:
-    chosen = rows.where(F.col(column).isin(first, second)).select(
-        (F.col(column) == first).cast("double").alias("label"), "features"
-    )
-    fitted = LinearSVC(maxIter=30, regParam=0.001).fit(chosen)
-    return Machine(first, second, fitted.coefficients.toArray(), float(fitted.intercept))
+def _separate(shares: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and intercept that part the two sides (1 and -1) with the least squared hinge loss.
+
+    Strings are scaled to equal variance. The loss is smooth, so accelerated
+    gradient steps of fixed length reach its minimum. Both sides weigh the same,
+    whatever their numbers of rows.
+    """
+    mean, scale = shares.mean(0), shares.std(0) * np.sqrt(BUCKETS)
+    scale[scale == 0] = 1
+    rows = np.column_stack(((shares - mean) / scale, np.ones(len(shares)))).astype(np.float32)
+    weigh = np.where(side > 0, 0.5 / max(1, (side > 0).sum()), 0.5 / max(1, (side < 0).sum()))
+    longest = 2 * (weigh * (rows**2).sum(1)).sum() + PENALTY  # no direction of the loss is steeper
+    at = before = np.zeros(rows.shape[1], np.float32)
+    for step in range(STEPS):
+        ahead = at + step / (step + 3) * (at - before)
+        short = np.maximum(0, 1 - side * (rows @ ahead))
+        slope = PENALTY * ahead - 2 * ((weigh * side * short).astype(np.float32) @ rows)
+        before, at = at, (ahead - slope / longest).astype(np.float32)
+    weights = at[:-1].astype(np.float64) / scale
+    return weights, float(at[-1] - weights @ mean)
+
+
+def _fit(rows: pa.Table) -> pa.Table:
+    """One machine from its sample rows."""
+    rows = rows.combine_chunks()
+    shares = np.asarray(rows["shares"].combine_chunks().flatten()).reshape(-1, BUCKETS)
+    weights, intercept = _separate(shares, rows["side"].to_numpy())
+    return pa.table({
+        "machine": rows["machine"][:1], "weights": pa.array([weights], pa.list_(pa.float64())), "intercept": [intercept],
+    })
+
+
+def _machines(rows: DataFrame, duels: list[tuple[str, str, str]]) -> list[Machine]:
+    """A machine for each (column, first, second); the model is small whatever the corpus."""
+    sides = [
+        F.when(F.col(column).isin(first, second), F.struct(
+            F.lit(k).alias("machine"), F.when(F.col(column) == first, 1.0).otherwise(-1.0).alias("side")
+        ))
+        for k, (column, first, second) in enumerate(duels)
+    ]
+    dealt = rows.select(F.explode(F.array_compact(F.array(*sides))).alias("at"), "shares").select("at.*", "shares")
+    fitted = dealt.groupBy("machine").applyInArrow(_fit, "machine int, weights array<double>, intercept double")
+    return [
+        Machine(*duels[row["machine"]][1:], np.array(row["weights"]), row["intercept"])
+        for row in fitted.orderBy("machine").collect()
+    ]
 
 
 def train(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS) -> LanguageModel:
@@ -104,13 +145,15 @@ def train(labelled: DataFrame, rows_per_language: int = TRAINING_ROWS) -> Langua
         return LanguageModel(families, [], {})
     chance = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 20)) / (1 << 20)
     share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(rows_per_language / n)) for lang, n in counts.items()])
-    sample = stored(labelled.where(chance < share).select("lang", "text").mapInArrow(_shares, "lang string, shares array<double>"), "shares")
+    sample = stored(labelled.where(chance < share).select("lang", "text").mapInArrow(_shares, "lang string, shares array<float>"), "shares")
     family = F.coalesce(*[F.when(F.col("lang").isin(langs), F.lit(name)) for name, langs in families.items()])
-    rows = sample.select("lang", family.alias("family"), array_to_vector("shares").alias("features"))
+    between = [("family", a, b) for a, b in combinations(families, 2)]
+    within = [("lang", a, b) for langs in families.values() for a, b in combinations(langs, 2)]
+    machines = _machines(sample.withColumn("family", family), between + within)
+    inner = machines[len(between) :]
     return LanguageModel(
-        families,
-        [_machine(rows, "family", a, b) for a, b in combinations(families, 2)],
-        {name: [_machine(rows, "lang", a, b) for a, b in combinations(langs, 2)] for name, langs in families.items()},
+        families, machines[: len(between)],
+        {name: [m for m in inner if m.first in langs] for name, langs in families.items()},
     )
 
 
