@@ -18,6 +18,25 @@ def positive_daily_rates(rates: DataFrame) -> DataFrame:
     return usable_daily_rates(rates).where(F.col(RATE) > 0)
 
 
+def convert_amounts(amounts: DataFrame, rates: DataFrame, base: str = DOLLAR) -> DataFrame:
+    """Add ``rate_date``, ``exchange_rate`` and ``amount_usd``: amounts at the last rate up to their date.
+
+    ``amounts`` has ``currency_symbol``, ``invoice_date`` and ``amount``.  The rate
+    is looked up once for each currency and date in use; only that small table is
+    sorted by time, and the amounts meet it in an equi-join.  So a currency with
+    most of the amounts never fills one task's window.
+    """
+    quoted = usable_daily_rates(rates.where((F.col(BASE) == base) & (F.col(RATE) > 0) & (F.col(RATE) < float("inf"))))
+    known = quoted.select(CURRENCY, F.col(DATE).alias("invoice_date"), F.struct(DATE, RATE).alias("rate"))
+    wanted = amounts.select(CURRENCY, "invoice_date").distinct()
+    so_far = Window.partitionBy(CURRENCY).orderBy("invoice_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = wanted.join(known, on=[CURRENCY, "invoice_date"], how="full").withColumn(
+        "rate", F.last("rate", ignorenulls=True).over(so_far)
+    )
+    found = dated.select(CURRENCY, "invoice_date", "rate.*")
+    return amounts.join(found, on=[CURRENCY, "invoice_date"], how="left").withColumn("amount_usd", F.col("amount") / F.col(RATE))
+
+
 def usd_cross_rates(rates: DataFrame, anchor: str = DOLLAR) -> DataFrame:
     """Units of each other base per one ``anchor`` unit, implied through each shared quote.
 

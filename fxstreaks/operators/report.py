@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxstreaks.functions.columns import is_finite, percent_change
 from fxstreaks.operators.rates import cutoff_condition
 from fxstreaks.operators.streaks import flagged_streak_rows, streaks_from_ids
 from fxstreaks.schema import (
@@ -179,6 +180,39 @@ def month_end_reports(
     return top_either(ranked, top_k).select("report_date", *REPORT_COLUMNS)
 
 
+def reports_over_history(rates: DataFrame, **options) -> DataFrame:
+    """``month_end_reports`` for every month from the first to the last stored date."""
+    first, last = rates.agg(F.min(DATE), F.max(DATE)).first()
+    if first is None:  # no dates, so any month gives the empty result
+        first = last = dt.date(2000, 1, 1)
+    return month_end_reports(rates, first, last, **options)
+
+
+def leaderboard_followup(reports: DataFrame, monthly: DataFrame) -> DataFrame:
+    """How the pairs of each leaderboard did in the month after it, beside all other pairs.
+
+    ``reports`` holds leaderboard rows by report date and ``monthly`` the close of
+    each pair and month.  A pair counts when its closes of both months are finite
+    and the first is positive.
+    """
+    by_month = Window.partitionBy(*PAIR).orderBy("month")
+    following = F.when(F.lead("month").over(by_month) == F.add_months("month", 1), F.lead("close_rate").over(by_month))
+    changes = monthly.withColumn("next_rate", following).where(
+        (F.col("close_rate") > 0) & is_finite(F.col("close_rate")) & is_finite(F.col("next_rate"))
+    ).select(F.last_day("month").alias("report_date"), *PAIR, percent_change(F.col("next_rate"), F.col("close_rate")).alias("change"))
+    listed = reports.select("report_date", *PAIR, F.lit(True).alias("listed"))
+    joined = changes.join(listed, on=["report_date", *PAIR], how="full")
+    columns = []
+    for name, group in (("listed", F.col("listed")), ("other", F.col("listed").isNull())):
+        change = F.when(group, F.col("change"))
+        columns += [
+            F.count(change).alias(f"{name}_pairs"),
+            F.avg(change).alias(f"{name}_change_pct"),
+            F.avg((change > 0).cast("int")).alias(f"{name}_risen_share"),
+        ]
+    return joined.groupBy("report_date").agg(*columns, F.count("listed").alias("leaders")).where("leaders > 0").drop("leaders")
+
+
 def _literal_order() -> list[Column]:
     # Date ties are broken by base, currency and rate (nulls last), so the
     # result is fully determined even though the report SQL orders by date only.

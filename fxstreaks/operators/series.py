@@ -141,6 +141,24 @@ def log_returns(rates: DataFrame) -> DataFrame:
     )
 
 
+def currency_strength_index(rates: DataFrame) -> DataFrame:
+    """Each base currency's value against all its quotes, as an index that starts from 100.
+
+    A base's return on a date is the mean log return of its pairs.  Pairs are
+    averaged per (base, date) before the running sum, so its window holds one row
+    per calendar day.
+    """
+    finite = F.lit(float("inf"))
+    returns = rise_flags(daily_rates(rates)).where(
+        (F.col(RATE) > 0) & (F.col(PREVIOUS) > 0) & (F.col(RATE) < finite) & (F.col(PREVIOUS) < finite)
+    )
+    daily = returns.groupBy(BASE, DATE).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg(F.ln(RATE) - F.ln(PREVIOUS)).alias("mean_return")
+    )
+    so_far = Window.partitionBy(BASE).orderBy(DATE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(BASE, DATE, "pairs", (F.exp(F.sum("mean_return").over(so_far)) * 100).alias("index_value"))
+
+
 def pair_volatility(rates: DataFrame) -> DataFrame:
     """Count, mean and sample standard deviation of daily log returns per pair and month."""
     returns = log_returns(rates)

@@ -169,6 +169,21 @@ SELECT base_currency_symbol, currency_symbol, CAST(date_trunc('month', rate_date
 FROM returns GROUP BY ALL"""
 
 
+def currency_strength_index(spark: SparkSession, root: str) -> DataFrame:
+    """A daily strength index of each base currency against everything quoted in it."""
+    return series.currency_strength_index(_rates(spark, root))
+
+
+CURRENCY_STRENGTH_INDEX_SQL = "WITH " + RETURNS + """,
+base_days AS (
+  SELECT base_currency_symbol, rate_date, count(*) AS pairs, avg(log_return) AS mean_return
+  FROM returns WHERE isfinite(log_return) GROUP BY ALL
+)
+SELECT base_currency_symbol, rate_date, pairs,
+       100 * exp(sum(mean_return) OVER (PARTITION BY base_currency_symbol ORDER BY rate_date)) AS index_value
+FROM base_days"""
+
+
 def return_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of daily log returns between currencies quoted against one base."""
     return series.return_correlation(_rates(spark, root))

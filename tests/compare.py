@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ["exchange_rates", "currency_metadata", "rate_file_lines", "rate_responses", "symbol_responses"]
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
