@@ -26,7 +26,8 @@ def rate_outliers(rates: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
     moves = flags.where(
         F.col(RATE).isNotNull() & F.col(PREVIOUS).isNotNull() & (F.col(PREVIOUS) != 0)
     ).withColumn("change_pct", (F.col(RATE) - F.col(PREVIOUS)) / F.col(PREVIOUS) * F.lit(100.0))
-    return moves.where(F.abs("change_pct") > threshold_pct).select(
+    # Two infinite rates in a row have no change; NaN would compare as larger than any number.
+    return moves.where((F.abs("change_pct") > threshold_pct) & ~F.isnan("change_pct")).select(
         BASE, CURRENCY, DATE, PREVIOUS, RATE, "change_pct"
     )
 

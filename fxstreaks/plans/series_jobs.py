@@ -33,7 +33,7 @@ SELECT * FROM (
   SELECT base_currency_symbol, currency_symbol, rate_date, previous_rate, exchange_rate,
          (exchange_rate - previous_rate) / previous_rate * 100 AS change_pct
   FROM flags WHERE exchange_rate IS NOT NULL AND previous_rate IS NOT NULL AND previous_rate <> 0
-) AS m WHERE abs(change_pct) > 20"""
+) AS m WHERE abs(change_pct) > 20 AND NOT isnan(change_pct)"""
 
 
 def stale_rates(spark: SparkSession, root: str) -> DataFrame:
