@@ -207,3 +207,16 @@ def read_response_files(spark, paths) -> DataFrame:
         F.lit(200).alias("status_code"),
         F.col("value").alias("body"),
     )
+
+
+def read_symbol_files(spark, path: str) -> DataFrame:
+    """Landed currency-list replies as response rows, one per file.
+
+    The folders around each file carry ``request_id``, ``requested_at`` and
+    ``status_code`` as ``name=value``.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(
+        F.col("request_id").cast("long").alias("request_id"), F.col("requested_at").cast("timestamp_ntz").alias("requested_at"),
+        F.col("status_code").cast("int").alias("status_code"), F.col("value").alias("body"),
+    )
