@@ -204,6 +204,38 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert days.select(F.count_distinct(pseudonyms.permute_date(F.col("d"), "key"))).first()[0] == days.count()
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"]
+    phones = ["(017) 555-7713", "415-555-0100", "+33 1 23 45 67 89", "+44 20 7946 0958", "0044 20 7946 0958", "01 23 45 67 89", "0170 1234567"]
+    dates = ["31.12.1980", "12/31/1980", "31/12/1980", "1980/12/31", "1/5/1980"]
+    others = ["4111 1111 1111 1112", "31.02.1980", "13/13/1980", "1234567890"]
+    values = cards + phones + dates + others
+    texts = [f"<{value}>, {value} 123" for value in values]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    new = {}
+    for i, value in enumerate(values):
+        first, second = re.fullmatch(r"<(.*)>, (.*) 123", got[i].text).groups()
+        kind = "card" if value in cards else "phone" if value in phones else "date" if value in dates else None
+        assert first == second
+        assert [(f.kind, f.value) for f in got[i].found] == ([(kind, first)] * 2 if kind else [])
+        assert (first == value) == (kind is None)
+        if value != "1/5/1980":
+            assert re.sub("[0-9]", "0", first) == re.sub("[0-9]", "0", value)
+        new[value] = first
+    assert len({re.sub("[^0-9]", "", new[card]) for card in cards[:3]}) == 1
+    assert new["+33 1 23 45 67 89"].startswith("+33 ") and new["0044 20 7946 0958"].startswith("0044 ")
+
+
+@pytest.mark.parametrize("order", ["MM/dd/yyyy", "dd.MM.yyyy"])
+def test_dates_in_either_order_stay_apart(spark, order):
+    day = F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int"))
+    other = {"MM/dd/yyyy": "dd/MM/yyyy", "dd.MM.yyyy": "MM.dd.yyyy"}[order]
+    days = spark.range(0, 72900, 7)
+    texts = days.select(F.date_format(day, order).alias("d")).union(days.select(F.date_format(day, other).alias("d"))).distinct()
+    assert texts.select(F.count_distinct(pseudonyms.permute_date(F.col("d"), "key"))).first()[0] == texts.count()
+
+
 def test_language_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language.train(docs.where("doc_id % 3 = 0"))
