@@ -24,8 +24,9 @@ components of these links.
 
 Every candidate is confirmed on the full shingle sets.
 
-Long lists are split into shards; only the documents outside the main
-component are copied to every shard. Words are separated by ASCII white space,
+Long lists are split into shards. The documents outside the main component are
+split too, and each of their shards meets each shard of the list in a block of
+its own, so no block grows with the list. Words are separated by ASCII white space,
 with A-Z in lower case. A text of one to four words is one shingle. Null and
 empty texts have no shingles and are linked with nothing. Rows that share a
 ``doc_id`` are one document with several texts. A row without ``doc_id`` only
@@ -254,21 +255,29 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _outsiders(lists: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
-    """Lists that still hold several components, in shards, with the rows that search them."""
+    """Lists that still hold several components, in blocks of some rows and some that search them."""
     labelled = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = labelled.groupBy("list", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.struct("n", "component")
+    shards = lambda size: F.ceil(size / SHARD_SHINGLES).cast("long")
     mixed = (
         sizes.groupBy("list")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("components"), F.max_by("component", F.struct("n", "component")).alias("main"))
+        .agg(
+            F.sum("size").alias("size"), F.count("*").alias("components"),
+            F.max_by("component", largest).alias("main"), F.max_by("size", largest).alias("main_size"),
+        )
         .where("components > 1")
-        .select("list", "main", F.ceil(F.col("size") / SHARD_SHINGLES).cast("int").alias("shards"))
+        .select("list", "main", shards(F.col("size")).alias("shards"), shards(F.col("size") - F.col("main_size")).alias("asking_shards"))
     )
     rows = labelled.join(mixed, "list")
-    own = rows.withColumns({"shard": F.pmod(F.xxhash64("id"), "shards").cast("int"), "outside": F.lit(False)})
+    dealt = lambda count: F.pmod(F.xxhash64("id"), count)
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    block = (F.col("asking_shard") * F.col("shards") + F.col("shard")).alias("shard")
+    own = rows.withColumns({"shard": dealt("shards"), "asking_shard": each("asking_shards"), "outside": F.lit(False)})
     asking = rows.where("component <> main").withColumns(
-        {"shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)), "outside": F.lit(True)}
+        {"shard": each("shards"), "asking_shard": dealt("asking_shards"), "outside": F.lit(True)}
     )
-    rows = stored(own.unionByName(asking).select("list", "shard", "id", "sketch", "component", "outside"), "outsiders")
+    rows = stored(own.unionByName(asking).select("list", block, "id", "sketch", "component", "outside"), "outsiders")
     sets = members.join(rows.select("id").distinct(), "id").select("id", "text").mapInArrow(_shingle_sets, "id long, shingles binary")
     return rows.join(sets, "id")
 

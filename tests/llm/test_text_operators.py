@@ -133,7 +133,9 @@ def test_quality_ledger(docs):
     assert few.n_failed == ledger.where("n_words < 50").count()
 
 
-def test_near_duplicates(docs):
+@pytest.mark.parametrize("shard_shingles", [1 << 20, 100])
+def test_near_duplicates(docs, monkeypatch, shard_shingles):
+    monkeypatch.setattr(near_duplicates, "SHARD_SHINGLES", shard_shingles)
     sets = {}
     for doc_id, text in texts_by_id(docs).items():
         words = [word for word in SPACES.split(text.lower()) if word]
@@ -150,6 +152,19 @@ def test_near_duplicates(docs):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_blocks_of_a_mixed_list_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHARD_SHINGLES", 100)
+    lists = spark.range(200).select("id", F.lit(1).alias("list"), F.lit(10).alias("n_shingles"), F.lit(b"").alias("sketch"))
+    labels = spark.createDataFrame([(i, 0) for i in range(20)], "id long, component long")
+    members = spark.range(200).select("id", F.col("id").cast("string").alias("text"))
+    blocks = defaultdict(lambda: ([], []))
+    for row in near_duplicates._outsiders(lists, labels, members).collect():
+        blocks[row.shard][row.outside].append(row.id)
+    assert max(len(offers) + len(asks) for offers, asks in blocks.values()) < 60
+    met = Counter((x, y) for offers, asks in blocks.values() for x in asks for y in offers)
+    assert met == Counter((x, y) for x in range(20, 200) for y in range(200))
+
+
 def test_token_store_and_flat_files(spark, docs, vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary)
     path, start, want = work_path(spark, "store"), 0, {}
