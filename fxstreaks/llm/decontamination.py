@@ -10,8 +10,9 @@ for each block, so memory stays bounded and every item is searched.
 
 Words are runs of ASCII letters (in either case), digits and all non-ASCII
 characters. Null texts have no words. A benchmark item of fewer than ``size``
-words is one window by itself; one without words or id is skipped. Repeated
-rows are scanned one by one.
+words is one window by itself; one without words is skipped. The passages of an
+item without an id are hit like all others, but no id is listed for them.
+Repeated rows are scanned one by one.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class WindowSet(NamedTuple):
 class Block(NamedTuple):
     """The windows of some benchmark items, by length, over their normalised text."""
 
-    items: list[str]
+    items: list[str | None]
     text: bytes
     sets: dict[int, WindowSet]
 
@@ -72,7 +73,7 @@ def _spaced(data: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     return b" ".join(data[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True))
 
 
-def build_block(rows: list[tuple[str, str]], size: int) -> Block:
+def build_block(rows: list[tuple[str | None, str]], size: int) -> Block:
     """Hash the windows of a bounded list of (item id, text)."""
     items = [item for item, _ in rows]
     texts = texts_of(pa.array([text for _, text in rows], pa.string()))
@@ -130,7 +131,8 @@ def _scanner(block, cut: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             hit[bounds[owner] + np.asarray(earlier.flatten())] = True
             items = batch.column("items").to_pylist()
             for text, item in pairs:
-                items[text].append(block.value.items[item])
+                if block.value.items[item] is not None:
+                    items[text].append(block.value.items[item])
             at = np.flatnonzero(hit)
             text = _without(texts, words, hit) if cut else batch.column("text")
             yield pa.RecordBatch.from_arrays(
@@ -164,7 +166,7 @@ def _without(texts: Texts, words: Pieces, hit: np.ndarray) -> pa.Array:
 def _scan(docs: DataFrame, doc: Column, benchmark: DataFrame, size: int, block_bytes: int, cut: bool) -> DataFrame:
     items = benchmark.select(
         F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")
-    ).where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
+    ).where("text IS NOT NULL").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-total // block_bytes))
     rows = docs.select(

@@ -99,8 +99,8 @@ def test_benchmark_leaks(spark, docs, block_bytes):
     for item, text in items:
         words = split(text or "")
         size = min(10, len(words))
-        for i in range(len(words) - size + 1 if size and item else 0):
-            windows[tuple(words[i : i + size])].add(str(item))
+        for i in range(len(words) - size + 1 if size else 0):
+            windows[tuple(words[i : i + size])] |= {str(item)} if item else set()
     for row in decontamination.find_leaks(docs, benchmark, block_bytes=block_bytes).collect():
         words, hit, found = split(texts[row.doc_id]), set(), set()
         for window, names in windows.items():
