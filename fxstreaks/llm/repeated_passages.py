@@ -1,8 +1,9 @@
 """Remove byte strings that also occur earlier in the corpus.
 
 A suffix array would sort every byte position of the corpus. Only positions
-whose first 100 bytes repeat matter, so ranks are refined by prefix doubling on
-ever fewer positions, and a position leaves as soon as its rank is unique:
+whose first 100 bytes repeat matter, so positions are grouped by hashes of ever
+longer pieces around an anchor, and a position leaves as soon as its rank is
+unique:
 
 1. Every 100-byte string is assigned an anchor: the position of the smallest
    hash among its 32-byte strings. Equal strings have equal anchors, and one
