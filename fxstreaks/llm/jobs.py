@@ -1,8 +1,8 @@
-"""Jobs on a folder of stored text tables: ``documents`` and ``benchmark``.
+"""Jobs on a folder of stored tables: ``documents``, ``benchmark`` and ``embeddings``.
 
-Each job takes ``(spark, root)`` and returns one row per document, or one per
-sequence for packing. Jobs that encode text read the vocabulary file
-``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+Each job takes ``(spark, root)`` and returns one row per document, unless its
+docstring says otherwise. Jobs that encode text read vocabulary files in the
+folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxstreaks.llm import (
+    alignment,
+    byte_pairs,
     decontamination,
     language,
     near_duplicates,
@@ -24,10 +26,14 @@ from fxstreaks.llm import (
     secret_scan,
     token_counts,
     token_store,
+    whitening,
 )
 from fxstreaks.session import work_path
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 PSEUDONYM_KEY = "corpus-release-1"
 
@@ -38,7 +44,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The content of a vocabulary file; ``folder`` defaults to TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    return _read_file(name, folder).decode()
+
+
+def _read_file(name: str, folder: str | None = None) -> bytes:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def _digest(values: Column) -> Column:
@@ -119,3 +129,37 @@ def store_tokens(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near-duplicates."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are."""
+    docs = _table(spark, root, "documents")
+    return alignment.align_tokens(docs, read_vocabulary(name=BYTE_VOCABULARY), _read_file(PIECE_MODEL))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each vector and component: the vector's whitened value there."""
+    vectors = _table(spark, root, "embeddings")
+    fitted = whitening.fit_whitening(vectors)
+    values = whitening.whiten(vectors, fitted).select(
+        "vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    )
+    if fitted is None:
+        n, share, error = F.lit(0), F.lit(0.0), F.lit(0.0)
+    else:
+        shares = (fitted.variances / (fitted.total_variance or 1.0)).tolist()
+        n, share, error = F.lit(fitted.n), F.element_at(F.lit(shares), F.col("place") + 1), F.lit(fitted.identity_error)
+    return values.select(
+        "vec_id", (F.col("place") + 1).alias("component"), n.cast("long").alias("n"), "deviation", "whitened",
+        share.alias("explained"), error.alias("identity_error"),
+    )
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of tokens, with checksums of its ids and of the text decoded from them."""
+    ranks = byte_pairs.parse_ranks(_read_file(BYTE_RANKS))
+    encoded = byte_pairs.decode_ids(byte_pairs.encode_texts(_table(spark, root, "documents"), ranks), ranks)
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -26,7 +26,7 @@ _PIECE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LET
 _UNUSUAL = re.compile("[\x1c-\x1fİ-\U0010ffff]")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """Byte-level BPE's letter for each byte: itself if visible, else the next one from U+0100 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
@@ -39,14 +39,14 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.model = tokenizer.model
-        self.letters = str.maketrans(dict(enumerate(_byte_letters())))
+        self.letters = str.maketrans(dict(enumerate(byte_letters())))
 
     def __missing__(self, word: str) -> bytes:
         pieces = _PIECE.findall(word)
         if len(pieces) > 1:
             found = b"".join([self[piece] for piece in pieces])
         else:
-            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            letters = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
             found = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(letters)])
         self[word] = found
         return found
