@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fxstreaks import sinks
 from fxstreaks.functions.columns import all_not_null, is_finite, reasons, usable
 from fxstreaks.schema import (
+    BACKFILL_ORDERS,
     CURRENCY_METADATA,
     EXCHANGE_RATES,
     KEY,
@@ -17,10 +18,13 @@ from fxstreaks.schema import (
     RATE_COLUMNS,
     RATE_RESPONSES,
     RATES_SCHEMA,
+    SERVICE_RECORDINGS,
     SYMBOL_MAX_LENGTH,
     SYMBOL_RESPONSES,
 )
+from fxstreaks.session import work_path
 from fxstreaks.sources import responses as rs
+from fxstreaks.sources import service
 from fxstreaks.sources.tables import read_table
 
 
@@ -179,3 +183,37 @@ def source_disagreements(spark: SparkSession, root: str, threshold_pct: float =
     return joined.select(*KEY, "stored_rate", "service_rate", diff.alias("diff_pct")).where(
         F.abs("diff_pct") > threshold_pct
     )
+
+
+def timeseries_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Send the requests that the stored orders need to the recorded service and land its replies."""
+    recordings = read_table(spark, root, SERVICE_RECORDINGS)
+    replies = service.backfill(
+        read_table(spark, root, BACKFILL_ORDERS),
+        lambda requests: service.recorded_replies(requests, recordings),
+        work_path(spark, "backfill-replies"),
+    )
+    return replies.select(*service.REQUEST_KEY, "status_code", "outcome", "body")
+
+
+TIMESERIES_BACKFILL_SQL = """
+WITH wanted AS (
+  SELECT DISTINCT base, symbols, CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM backfill_orders WHERE start_date <= end_date AND base IS NOT NULL AND symbols IS NOT NULL
+),
+runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY base, symbols, date_trunc('month', day) ORDER BY day) AS INTEGER) AS run
+  FROM wanted
+),
+requests AS (
+  SELECT base, symbols, min(day) AS start_date, max(day) AS end_date
+  FROM runs GROUP BY base, symbols, date_trunc('month', day), run
+)
+SELECT q.base, q.symbols, strftime(q.start_date, '%Y-%m-%d') AS start_date, strftime(q.end_date, '%Y-%m-%d') AS end_date,
+       r.status_code,
+       CASE WHEN r.status_code IS DISTINCT FROM 200 THEN 'http_error'
+            WHEN json_valid(r.body) AND len(json_keys(CASE WHEN json_valid(r.body) THEN r.body END, '$.rates')) > 0 THEN 'accepted'
+            ELSE 'no_data' END AS outcome,
+       r.body
+FROM requests q LEFT JOIN (SELECT DISTINCT * FROM service_recordings) r
+  ON q.base = r.base AND q.symbols = r.symbols AND q.start_date = r.start_date AND q.end_date = r.end_date"""

@@ -51,3 +51,5 @@ CURRENCY_METADATA = "currency_metadata"
 RATE_FILE_LINES = "rate_file_lines"
 RATE_RESPONSES = "rate_responses"
 SYMBOL_RESPONSES = "symbol_responses"
+BACKFILL_ORDERS = "backfill_orders"
+SERVICE_RECORDINGS = "service_recordings"

@@ -33,6 +33,7 @@ from fxstreaks.functions.columns import is_finite
 from fxstreaks.operators import merge, streaks
 from fxstreaks.operators import report as report_ops
 from fxstreaks.schema import BASE, CURRENCY, PAIR, RATE, RATE_COLUMNS, REPORT_DDL, SYMBOL_MAX_LENGTH
+from fxstreaks.session import path_exists
 from fxstreaks.sources import landed_csv
 from fxstreaks.sources import responses as rs
 
@@ -60,12 +61,6 @@ REQUEST_ORDER = ["requested_at", "request_id"]
 BatchHook = Callable[[int, DataFrame, DataFrame, DataFrame], None]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def log_path(state_root: str, kind: str, batch_id: int) -> str:
     return f"{state_root.rstrip('/')}/{kind}/batch_id={batch_id}"
 

@@ -66,8 +66,18 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_header_side_is_the_broadcast_side(spark, sf0001):
-    text = plan_text(landing_jobs.csv_scan(spark, sf0001), "simple")
-    assert "BroadcastHashJoin [file_id" in text and "BuildRight" in text
+    # As for tables beyond the broadcast limit: the join is picked from the sizes measured while it runs.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        parsed = landing_jobs.csv_scan(spark, sf0001)
+        parsed.collect()
+        final = plan_text(parsed, "simple").split("== Initial Plan ==")[0]
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    assert "BroadcastHashJoin [file_id" in final and "BuildRight" in final
 
 
 def test_each_body_is_parsed_once(spark, sf0001):
