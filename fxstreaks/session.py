@@ -69,3 +69,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``name=value`` folders directly under ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return sorted(status.getPath().getName() for status in found if "=" in status.getPath().getName())

@@ -4,18 +4,15 @@ Landed rate files (one row per CSV line) and rate-service responses arrive
 as Parquet files in a landing folder and are read with a file stream.  Each
 micro-batch is handled by ``foreachBatch``:
 
-1. its rows are parsed and validated, and the valid rows are appended to a
-   change log under ``<state_root>/<kind>/batch_id=<n>``; invalid rows go to
-   ``<state_root>/rejects/batch_id=<n>``.  Each batch overwrites only its own
-   folder, so a batch replayed after a failure writes the same files again
-   (idempotent), and the stream checkpoint records which files were done, so
-   a restart neither loses nor repeats files;
-2. the current table is the stored table upserted with the latest version of
-   every key in the log (``latest_per_key`` + ``upsert``).  Because winners
-   are chosen by landing order, not by batch order, late files count like any
-   other and replaying a file changes nothing;
-3. optional per-batch work (republish the leaderboard, raise alerts) runs on
-   that current table.
+1. its rows are parsed and validated. Valid rows go to a change log, split by
+   month, and invalid ones to another. The stream checkpoint records which files
+   were done, so a restart neither loses nor repeats files;
+2. the current table is the stored table upserted with the latest logged version
+   of every key.  Because winners are chosen by landing order, not by batch
+   order, late files count like any other and replaying a file changes nothing;
+3. the leaderboard and the alerts follow from monthly summaries of each pair. A
+   batch reads the rates of the months that its rows fall in, for its own pairs
+   only, renews those summaries and merges them with the pairs' other months.
 
 A landing file must carry whole landed CSV files (header line included),
 since headers are matched to data lines within the batch.
@@ -30,12 +27,13 @@ from pyspark.sql import functions as F
 
 from fxstreaks import sinks
 from fxstreaks.functions.columns import is_finite
-from fxstreaks.operators import merge, streaks
+from fxstreaks.operators import merge, summaries
 from fxstreaks.operators import report as report_ops
-from fxstreaks.schema import BASE, CURRENCY, PAIR, RATE, RATE_COLUMNS, REPORT_DDL, SYMBOL_MAX_LENGTH
-from fxstreaks.session import path_exists
+from fxstreaks.operators.rates import daily_rates
+from fxstreaks.schema import BASE, CURRENCY, DATE, KEY, PAIR, RATE, RATE_COLUMNS, REPORT_DDL, SYMBOL_MAX_LENGTH
 from fxstreaks.sources import landed_csv
 from fxstreaks.sources import responses as rs
+from fxstreaks.streaming.change_log import COMPACT_AFTER, ChangeLog
 
 LINES_SCHEMA = "file_id bigint, file_name string, landed_at timestamp_ntz, line_no int, line string"
 RESPONSES_SCHEMA = (
@@ -44,7 +42,7 @@ RESPONSES_SCHEMA = (
 )
 LANDED_LOG_SCHEMA = (
     "base_currency_symbol string, currency_symbol string, rate_date date, exchange_rate double, "
-    "landed_at timestamp_ntz, file_id bigint, line_no int"
+    "landed_at timestamp_ntz, file_id bigint, line_no int, month date"
 )
 RESPONSE_LOG_SCHEMA = (
     "base_currency_symbol string, currency_symbol string, rate_date date, exchange_rate double, "
@@ -52,25 +50,28 @@ RESPONSE_LOG_SCHEMA = (
 )
 ALERT_SCHEMA = (
     "base_currency_symbol string, currency_symbol string, last_date date, since_date date, "
-    "current_length bigint, gain_pct double, batch_id bigint"
+    "current_length bigint, gain_pct double"
 )
+DAILY_SCHEMA = "base_currency_symbol string, currency_symbol string, rate_date date, exchange_rate double"
+MONTHS_SCHEMA = f"base_currency_symbol string, currency_symbol string, month date, summary {summaries.SUMMARY_TYPE}"
+PAIR_STATS_SCHEMA = "base_currency_symbol string, currency_symbol string, avg_cons_pos_days double, avg_cons_perc_change double"
+# The batch number under which the stored table's own rows are logged, before any batch.
+START = -1
 
 LANDING_ORDER = ["landed_at", "file_id", "line_no"]
 REQUEST_ORDER = ["requested_at", "request_id"]
 
-BatchHook = Callable[[int, DataFrame, DataFrame, DataFrame], None]
+BatchHook = Callable[[int, DataFrame, DataFrame], None]
 
 
-def log_path(state_root: str, kind: str, batch_id: int) -> str:
-    return f"{state_root.rstrip('/')}/{kind}/batch_id={batch_id}"
+def landed_log(spark: SparkSession, state_root: str) -> ChangeLog:
+    """Valid landed rows, by the month of their date."""
+    return ChangeLog(spark, f"{state_root.rstrip('/')}/landed", LANDED_LOG_SCHEMA, KEY, LANDING_ORDER, split_by="month")
 
 
-def read_log(spark: SparkSession, state_root: str, kind: str, schema: str) -> DataFrame | None:
-    """Every batch folder of one log kind, with its ``batch_id``; None before the first batch."""
-    path = f"{state_root.rstrip('/')}/{kind}"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+def response_log(spark: SparkSession, state_root: str) -> ChangeLog:
+    """Usable rows of rate-service responses."""
+    return ChangeLog(spark, f"{state_root.rstrip('/')}/responses", RESPONSE_LOG_SCHEMA, KEY, REQUEST_ORDER)
 
 
 def read_landing(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -87,12 +88,9 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True
     return query
 
 
-def current_rates_from_lines(spark: SparkSession, stored: DataFrame, state_root: str) -> DataFrame:
-    """The stored rows upserted with the latest landed value of every logged key."""
-    log = read_log(spark, state_root, "landed", LANDED_LOG_SCHEMA)
-    if log is None:
-        return stored.select(*RATE_COLUMNS)
-    return merge.upsert(stored, merge.latest_per_key(log, LANDING_ORDER))
+def current_rates(stored: DataFrame, log: ChangeLog) -> DataFrame:
+    """The stored rows upserted with the latest logged value of every key."""
+    return merge.upsert(stored, log.latest())
 
 
 def apply_landed_lines(
@@ -103,34 +101,62 @@ def apply_landed_lines(
     checkpoint: str,
     on_batch: BatchHook | None = None,
     available_now: bool = True,
+    compact_after: int = COMPACT_AFTER,
 ):
     """Merge landed CSV lines into the rate table batch by batch.
 
     Returns the current table after the stream is drained (``available_now``),
-    or the running query otherwise.  ``on_batch(batch_id, lines, current, landed)``
-    runs after each batch with its raw lines, the current table and its valid rows.
+    or the running query otherwise.  ``on_batch(batch_id, lines, landed)`` runs
+    after each batch with its raw lines and its valid rows.
     """
+    log = landed_log(spark, state_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        log.compact(batch_id, compact_after)
         checked = landed_csv.check_rows(landed_csv.parse_lines(batch), duplicate_scope=None).persist()
         landed = checked.where("valid").select(
-            BASE, CURRENCY, F.col("parsed_date").alias("rate_date"), F.col("parsed_rate").alias(RATE),
-            *LANDING_ORDER,
+            BASE, CURRENCY, F.col("parsed_date").alias(DATE), F.col("parsed_rate").alias(RATE), *LANDING_ORDER
         )
-        landed.write.mode("overwrite").parquet(log_path(state_root, "landed", batch_id))
+        log.write(batch_id, landed.withColumn("month", F.trunc(DATE, "month")))
         checked.where(~F.col("valid")).select("file_id", "line_no", *landed_csv.WANTED, "reasons").write.mode(
             "overwrite"
-        ).parquet(log_path(state_root, "rejects", batch_id))
+        ).parquet(f"{state_root.rstrip('/')}/rejects/batch_id={batch_id}")
         checked.unpersist()
         if on_batch is not None:
-            logged = spark.read.parquet(log_path(state_root, "landed", batch_id))
-            on_batch(batch_id, batch, current_rates_from_lines(spark, stored, state_root), logged)
+            own = log.read().where(F.col("batch_id") == batch_id)
+            on_batch(batch_id, batch, own)
 
     query = _run(lines_stream, process, checkpoint, available_now)
-    return current_rates_from_lines(spark, stored, state_root) if available_now else query
+    return current_rates(stored, log) if available_now else query
 
 
-PAIR_STATS_SCHEMA = "base_currency_symbol string, currency_symbol string, avg_cons_pos_days double, avg_cons_perc_change double"
+class _PairHistories:
+    """Summaries of every pair's history, kept current from the batches' rows.
+
+    At the start the stored table is read once: its daily rates are written by
+    month, beside the log of landed rows, and summarised.
+    """
+
+    def __init__(self, spark: SparkSession, stored: DataFrame, state_root: str, min_length: int, compact_after: int):
+        root = state_root.rstrip("/")
+        self.spark, self.landed, self.min_length, self.compact_after = spark, landed_log(spark, root), min_length, compact_after
+        self.months = ChangeLog(spark, f"{root}/months", MONTHS_SCHEMA, [*PAIR, "month"], ["batch_id"])
+        self.daily = ChangeLog(spark, f"{root}/daily", f"{DAILY_SCHEMA}, month date", KEY, ["batch_id"], split_by="month")
+        if not self.daily.has_batch(START):
+            self.daily.write(START, daily_rates(stored).withColumn("month", F.trunc(DATE, "month")))
+        if not self.months.has_batch(START):
+            self.months.write(START, summaries.summarise_months(self.daily.read(), min_length))
+
+    def renew(self, batch_id: int, landed: DataFrame) -> DataFrame:
+        """Renew the months that ``landed`` rows fall in; return the whole summary of every pair among them."""
+        self.months.compact(batch_id, self.compact_after)
+        touched = landed.select(*PAIR, "month").distinct()
+        dates = [row["month"] for row in touched.select("month").distinct().collect()]  # calendar months, so few
+        within = lambda log: log.read().where(F.col("month").isin(dates)).join(touched, [*PAIR, "month"], "left_semi")
+        changed = merge.upsert(within(self.daily), self.landed.latest(within(self.landed)))
+        self.months.write(batch_id, summaries.summarise_months(changed, self.min_length))
+        history = self.months.read().join(touched.select(*PAIR).distinct(), PAIR, "left_semi")
+        return summaries.summarise_pairs(self.months.latest(history), self.min_length)
 
 
 def refresh_on_arrival(
@@ -142,48 +168,37 @@ def refresh_on_arrival(
     reports_root: str,
     min_length: int = 2,
     top_k: int = 5,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Merge each batch of landed files, then republish the leaderboard.
 
-    A pair's averages depend only on its own series, so each batch recomputes
-    them only for the pairs it touched (a semi join before the per-pair
-    windows) and logs them under ``pair_stats/batch_id=<n>``; a touched pair
-    left without a qualifying streak is logged with null averages.  The stored
-    table's averages are logged once as the starting point.  The leaderboard
-    is then ranked over the latest averages of each pair, one row per pair, so
-    a batch costs the touched pairs' history plus one row per pair.
+    A batch renews the averages of the pairs that it touched and logs them; a
+    pair left without a qualifying streak is logged with null averages. The
+    leaderboard ranks the latest averages, one row per pair.
 
     Each batch publishes a snapshot dated by the newest landing day of its lines,
     valid or not (a later batch of the same day replaces it).  Returns the leaderboard read
     back from the last snapshot.
     """
-    stats_root = f"{state_root.rstrip('/')}/pair_stats"
-    seed = log_path(state_root, "pair_stats", -1)
-    if not path_exists(spark, f"{seed}/_SUCCESS"):
-        report_ops.pair_averages(report_ops.report_streaks(stored), min_length).write.mode("overwrite").parquet(seed)
+    histories = _PairHistories(spark, stored, state_root, min_length, compact_after)
+    stats = ChangeLog(spark, f"{state_root.rstrip('/')}/pair_stats", PAIR_STATS_SCHEMA, PAIR, ["batch_id"])
+    if not stats.has_batch(START):
+        everything = summaries.summarise_pairs(histories.months.latest(), min_length)
+        stats.write(START, summaries.averages(everything, min_length))
     published: list[str] = []
 
     def leaderboard() -> DataFrame:
-        logged = spark.read.schema(f"{PAIR_STATS_SCHEMA}, batch_id bigint").parquet(stats_root)
-        latest = logged.groupBy(*PAIR).agg(
-            *[F.max_by(c, "batch_id").alias(c) for c in (report_ops.AVG_LENGTH, report_ops.AVG_GAIN)]
-        )
-        ranked = report_ops.rank_pairs(latest.where(F.col(report_ops.AVG_LENGTH).isNotNull()))
+        ranked = report_ops.rank_pairs(stats.latest().where(F.col(report_ops.AVG_LENGTH).isNotNull()))
         return report_ops.order_report(report_ops.top_either(ranked, top_k).select(*report_ops.REPORT_COLUMNS))
 
-    def publish(batch_id: int, lines: DataFrame, current: DataFrame, landed: DataFrame) -> None:
-        touched = landed.select(*PAIR).distinct()
-        averages = report_ops.pair_averages(
-            report_ops.report_streaks(current.join(touched, on=PAIR, how="left_semi")), min_length
-        )
-        touched.join(averages, on=PAIR, how="left").write.mode("overwrite").parquet(
-            log_path(state_root, "pair_stats", batch_id)
-        )
+    def publish(batch_id: int, lines: DataFrame, landed: DataFrame) -> None:
+        stats.compact(batch_id, compact_after)
+        stats.write(batch_id, summaries.averages(histories.renew(batch_id, landed), min_length))
         day = lines.agg(F.max(F.to_date("landed_at"))).first()[0]
         if day is not None:
             published.append(sinks.publish_snapshot(leaderboard(), reports_root, day.isoformat()))
 
-    apply_landed_lines(spark, lines_stream, stored, state_root, checkpoint, on_batch=publish)
+    apply_landed_lines(spark, lines_stream, stored, state_root, checkpoint, publish, compact_after=compact_after)
     if published:
         return sinks.read_csv(spark, published[-1], REPORT_DDL)
     return leaderboard()
@@ -199,28 +214,19 @@ def streak_alerts(
 ) -> DataFrame:
     """Alert once per streak when a pair touched by a batch is rising ``min_length`` days in a row.
 
-    The current streak is computed only for pairs in the batch (a semi join
-    before the per-pair window).  An alert is keyed by pair and streak start,
-    so a streak that keeps rising is not reported again.  Alerts are logged
-    per batch, like the landed rows.
+    An alert is keyed by pair and streak start, so a streak that keeps rising is
+    not reported again.  Alerts are logged per batch, like the landed rows.
     """
+    histories = _PairHistories(spark, stored, state_root, min_length, COMPACT_AFTER)
+    alerts = ChangeLog(spark, f"{state_root.rstrip('/')}/alerts", ALERT_SCHEMA, [*PAIR, "since_date"], ["batch_id"])
 
-    def alert(batch_id: int, lines: DataFrame, current: DataFrame, landed: DataFrame) -> None:
-        touched = landed.select(*PAIR).distinct()
-        rising = streaks.current_streaks(current.join(touched, on=PAIR, how="left_semi")).where(
-            F.col("current_length") >= min_length
-        )
-        earlier = read_log(spark, state_root, "alerts", ALERT_SCHEMA)
-        if earlier is not None:
-            earlier = earlier.where(F.col("batch_id") < batch_id).select(*PAIR, "since_date")
-            rising = rising.join(earlier, on=[*PAIR, "since_date"], how="left_anti")
-        rising.write.mode("overwrite").parquet(log_path(state_root, "alerts", batch_id))
+    def alert(batch_id: int, lines: DataFrame, landed: DataFrame) -> None:
+        rising = summaries.current_streaks(histories.renew(batch_id, landed)).where(F.col("current_length") >= min_length)
+        earlier = alerts.read().where(F.col("batch_id") < batch_id).select(*PAIR, "since_date")
+        alerts.write(batch_id, rising.join(earlier, on=[*PAIR, "since_date"], how="left_anti"))
 
     apply_landed_lines(spark, lines_stream, stored, state_root, checkpoint, on_batch=alert)
-    alerts = read_log(spark, state_root, "alerts", ALERT_SCHEMA)
-    if alerts is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return alerts
+    return alerts.read()
 
 
 def response_rows(responses: DataFrame) -> DataFrame:
@@ -236,13 +242,6 @@ def response_rows(responses: DataFrame) -> DataFrame:
     return entries.where(usable).select(*RATE_COLUMNS, *REQUEST_ORDER)
 
 
-def current_rates_from_responses(spark: SparkSession, stored: DataFrame, state_root: str) -> DataFrame:
-    log = read_log(spark, state_root, "responses", RESPONSE_LOG_SCHEMA)
-    if log is None:
-        return stored.select(*RATE_COLUMNS)
-    return merge.upsert(stored, merge.latest_per_key(log, REQUEST_ORDER))
-
-
 def apply_responses(
     spark: SparkSession,
     responses_stream: DataFrame,
@@ -253,9 +252,11 @@ def apply_responses(
 ):
     """Apply rate-service responses to the rate table as they arrive, later requests winning."""
 
+    log = response_log(spark, state_root)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        response_rows(batch).write.mode("overwrite").parquet(log_path(state_root, "responses", batch_id))
+        log.compact(batch_id)
+        log.write(batch_id, response_rows(batch))
 
     query = _run(responses_stream, process, checkpoint, available_now)
-    return current_rates_from_responses(spark, stored, state_root) if available_now else query
-
+    return current_rates(stored, log) if available_now else query

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 import tempfile
 
 from fxstreaks.operators.report import streak_report
@@ -10,6 +12,7 @@ from fxstreaks.plans.landing_jobs import merge_landed_rates
 from fxstreaks.schema import RATES_SCHEMA
 from fxstreaks.streaming import arrivals
 from tests.compare import canon_rows, spark_rows
+from tests.test_plans import plan_text
 
 LINES = "file_id bigint, file_name string, landed_at timestamp_ntz, line_no int, line string"
 
@@ -90,6 +93,38 @@ def test_refresh_publishes_report_of_merged_table(spark):
     assert sorted(str(r.report_date) for r in published) == ["2024-01-05", "2024-01-06"]
 
 
+def test_many_batches_with_late_files_and_compaction(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    rng = random.Random(11)
+    days = [dt.date(2023, 11, 20) + dt.timedelta(days=i) for i in range(80)]
+    rates = [("USD", f"C{pair}", day, rng.choice([1.0, 2.0, 3.0, 4.0])) for pair in range(6) for day in days if rng.random() < 0.8]
+    stored_rates = spark.createDataFrame(rates + rates[:50], RATES_SCHEMA)
+    landed = []
+    for number in range(7):
+        # Made-up landed files that restate a few days of two pairs each, in any order of time.
+        lines = [f"C{rng.randrange(8)},USD,{rng.choice(days)},{rng.choice([1.5, 2.5, 3.5])}" for _ in range(12)]
+        rows = landed_file(number, dt.datetime(2024, 3, rng.randint(1, 28), 8), "currency,base_currency,date,exchange_rate", lines)
+        land(spark, f"{work}/landing", rows)
+        landed += rows
+    stream = arrivals.read_landing(spark, f"{work}/landing", LINES)
+    report = arrivals.refresh_on_arrival(
+        spark, stream, stored_rates, f"{work}/s", f"{work}/c", f"{work}/reports", compact_after=3
+    )
+    merged = merge_landed_rates(stored_rates, spark.createDataFrame(landed, LINES))
+    assert canon_rows(spark_rows(report)) == canon_rows(spark_rows(streak_report(merged)))
+    assert os.listdir(f"{work}/s/landed-compacted") and os.listdir(f"{work}/s/months-compacted")
+    log = arrivals.landed_log(spark, f"{work}/s")
+    assert canon_rows(spark_rows(arrivals.current_rates(stored_rates, log))) == canon_rows(spark_rows(merged))
+
+
+def test_batches_read_only_the_months_they_touch(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    land(spark, f"{work}/landing", FILE_A)
+    arrivals.apply_landed_lines(spark, arrivals.read_landing(spark, f"{work}/landing", LINES), stored(spark), f"{work}/s", f"{work}/c")
+    one_month = arrivals.landed_log(spark, f"{work}/s").read().where("month IN (DATE '2024-01-01')")
+    assert "PartitionFilters: [month" in plan_text(one_month, "simple").replace("isnotnull(month#", "month#")
+
+
 def test_batch_of_bad_lines_still_publishes(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     # Made-up landed file without a single valid line.
