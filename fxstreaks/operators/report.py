@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxstreaks.functions.columns import is_finite, percent_change
+from fxstreaks.functions.columns import is_finite, percent_change, usable
 from fxstreaks.operators.rates import cutoff_condition
 from fxstreaks.operators.streaks import flagged_streak_rows, streaks_from_ids
 from fxstreaks.schema import (
@@ -29,8 +29,10 @@ from fxstreaks.schema import (
     GAIN_RANK,
     LENGTH_RANK,
     PAIR,
+    RATE,
     REPORT_COLUMNS,
 )
+from fxstreaks.session import checkpoint_root
 
 
 def pair_averages(streaks: DataFrame, min_length: int = 2, keys: list[str] = PAIR) -> DataFrame:
@@ -213,10 +215,23 @@ def leaderboard_followup(reports: DataFrame, monthly: DataFrame) -> DataFrame:
     return joined.groupBy("report_date").agg(*columns, F.count("listed").alias("leaders")).where("leaders > 0").drop("leaders")
 
 
-def _literal_order() -> list[Column]:
-    # Date ties are broken by base, currency and rate (nulls last), so the
-    # result is fully determined even though the report SQL orders by date only.
-    return [F.col(DATE), F.col(BASE), F.col(CURRENCY), F.col("exchange_rate").asc_nulls_last()]
+def _with_previous_in_currency(rows: DataFrame) -> DataFrame:
+    """Add the rate of the preceding row of each quoted currency, whatever its base, to distinct rows.
+
+    Rows are ordered by date, base and rate, nulls last. Within a day a window
+    finds the preceding row. A day's first row gets the last rate of the currency's
+    day before, carried over from a table with one row per currency and day, so no
+    task holds all rows of a currency.
+    """
+    in_order = [F.col(BASE), F.col(RATE).isNull(), F.col(RATE)]
+    last_rates = rows.groupBy(CURRENCY, DATE).agg(F.max_by(RATE, F.struct(*in_order)).alias("last_rate"))
+    carried = last_rates.select(
+        CURRENCY, DATE, F.lag("last_rate").over(Window.partitionBy(CURRENCY).orderBy(DATE)).alias("carried_rate")
+    )
+    in_day = Window.partitionBy(CURRENCY, DATE).orderBy(*in_order)
+    return rows.join(carried, on=[CURRENCY, DATE]).withColumn(
+        "previous_rate", F.when(F.row_number().over(in_day) == 1, F.col("carried_rate")).otherwise(F.lag(RATE).over(in_day))
+    )
 
 
 def streak_report_literal(
@@ -236,45 +251,40 @@ def streak_report_literal(
     rows all count.  With ``lookback`` (the deployed report uses one day), rows
     dated before the cut-off are dropped after the previous rate is taken.
 
-    The unpartitioned running count is built in two levels: non-rises are
-    counted per date (one row per calendar day), the running sum is taken over
-    that small frame, and it is joined back on the date.  No step moves the raw
-    rows to a single task.
+    A streak id is the same for all rows of a date, so there are at most as many
+    ids as days. The running count and each id's length, first rise and extreme
+    rates are therefore small tables, built from partial aggregates and joined
+    back. No step moves the rows of one currency or one id to a single task.
     """
-    clean = (
+    # Equal rows are counted first, not repeated: at most the first of them is a rise.
+    by_value = (
         rates.where(F.col(BASE).isNotNull() & F.col(CURRENCY).isNotNull() & F.col(DATE).isNotNull())
-        .withColumn("exchange_rate", F.when(~F.isnan("exchange_rate"), F.col("exchange_rate")))
-    )
-    by_currency = Window.partitionBy(CURRENCY).orderBy(*_literal_order())
-    flagged = clean.withColumn("previous_rate", F.lag("exchange_rate").over(by_currency)).withColumn(
-        "rate_change",
-        F.when(F.col("exchange_rate") > F.col("previous_rate"), F.lit(1)).otherwise(F.lit(0)),
+        .groupBy(CURRENCY, DATE, BASE, usable(RATE).alias(RATE))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+    rise = F.coalesce((F.col(RATE) > F.col("previous_rate")).cast("int"), F.lit(0))
+    flagged = _with_previous_in_currency(by_value).withColumn("rate_change", rise)
     cutoff = cutoff_condition(as_of, lookback)
     if cutoff is not None:
         flagged = flagged.where(cutoff)
-    per_date = flagged.groupBy(DATE).agg(F.sum(F.lit(1) - F.col("rate_change")).alias("non_rises"))
-    running = per_date.select(
-        DATE,
-        F.sum("non_rises").over(Window.orderBy(DATE)).alias("streak_id"),
-    )
-    rises = flagged.where(F.col("rate_change") == 1).join(running, on=DATE)
-    in_id = Window.partitionBy("streak_id")
-    positioned = rises.withColumn(
-        "position", F.row_number().over(in_id.orderBy(*_literal_order()))
-    ).where(F.col("position") > 1)
-    measured = positioned.select(
-        BASE,
-        CURRENCY,
-        F.max("position").over(in_id).alias("length"),
-        F.max("exchange_rate").over(in_id).alias("high"),
-        F.min("exchange_rate").over(in_id).alias("low"),
-    ).withColumn(
-        "gain", (F.col("high") - F.try_divide(F.col("low"), F.col("low"))) * F.lit(100.0)
+    # Several small tables follow from the flagged rows, so these are stored.
+    checkpoint_root(rates.sparkSession)
+    flagged = flagged.select(DATE, BASE, CURRENCY, RATE, "n_rows", "rate_change").checkpoint()
+    per_date = flagged.groupBy(DATE).agg(F.sum(F.col("n_rows") - F.col("rate_change")).alias("non_rises"))
+    streak_ids = per_date.select(DATE, F.sum("non_rises").over(Window.orderBy(DATE)).alias("streak_id"))
+    rises = flagged.where("rate_change = 1").join(streak_ids, on=DATE)
+    row = F.struct(DATE, BASE, CURRENCY, RATE)
+    firsts = rises.groupBy("streak_id").agg(F.min(row).alias("first_rise"), F.count(F.lit(1)).alias("length"))
+    kept = rises.join(firsts, on="streak_id").where(row != F.col("first_rise"))
+    extremes = kept.groupBy("streak_id").agg(F.max(RATE).alias("high"), F.min(RATE).alias("low"))
+    gain = (F.col("high") - F.try_divide(F.col("low"), F.col("low"))) * F.lit(100.0)
+    measured = (
+        kept.groupBy("streak_id", "length", BASE, CURRENCY).agg(F.count(F.lit(1)).alias("n"))
+        .join(extremes.select("streak_id", gain.alias("gain")), on="streak_id")
     )
     averages = measured.groupBy(BASE, CURRENCY).agg(
-        F.round(F.avg("length"), 6).alias(AVG_LENGTH),
-        F.round(F.avg("gain"), 6).alias(AVG_GAIN),
+        F.round(F.sum(F.col("length") * F.col("n")) / F.sum("n"), 6).alias(AVG_LENGTH),
+        F.round(F.try_divide(F.sum(F.col("gain") * F.col("n")), F.sum(F.when(F.col("gain").isNotNull(), F.col("n")))), 6).alias(AVG_GAIN),
     )
     ranked = top_either(rank_pairs(averages), top_k)
     return ranked.orderBy(LENGTH_RANK, GAIN_RANK, BASE, CURRENCY).select(
