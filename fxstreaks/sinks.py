@@ -2,14 +2,12 @@
 
 Failure rules:
 
-* A table is replaced by writing a staging table first and swapping names
-  after that write succeeded, with the old table kept as a backup until the
-  swap is done, so a failed load keeps the old rows.
-  (Spark refuses to overwrite a table it is reading, and a failed in-place
-  overwrite would lose the old rows.)  The swap assumes one writer.
-* A snapshot is computed and checkpointed to the shared folder before the
-  dated folder is overwritten, so a failed computation publishes nothing and
-  leaves the old snapshot in place.  An empty result still writes a header.
+* A table's new rows are written to a folder of their own. Then the table is
+  pointed at that folder, in one step, so readers always find a whole table. A
+  failed load changes nothing, and of two loads at the same time the slower fails.
+* A snapshot is swapped in when all its files are written, so a failure in the
+  computation or in the write leaves the old one in place.  An empty result still
+  writes a header.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from fxstreaks.schema import DATE, PAIR
 from fxstreaks.session import checkpoint_root, work_path
 
 # CSV dialect for exports: doubled quotes, text kept exactly (no trimming),
@@ -79,42 +78,55 @@ def create_tables(spark: SparkSession, database: str | None = None) -> list[str]
     return names
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Replace a catalog table's rows and schema with ``df``; return the new table.
+class ConcurrentReplacement(RuntimeError):
+    """Raised when another load replaced a table while this one was writing."""
 
-    The rows are written to ``<table>__staging`` first.  Then the old table is
-    renamed to ``<table>__backup``, the staging table takes its name, and the
-    backup is dropped.  If a rename fails, the backup gets its name back, at once
-    or at the start of the next run, so the old rows survive any failure.
+
+def _table_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder that a catalog table points at; None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str, buckets: int = 0) -> DataFrame:
+    """Replace a catalog table's rows with ``df``, which may read that table; return the new table.
+
+    With ``buckets`` a rate table is stored in so many buckets by pair, each in date
+    order, and the series jobs then need no shuffle on the pair. An existing table
+    keeps its columns and buckets; to change them, drop it first.
+
+    Folders of replaced rows stay for their readers until somebody clears them.
     """
-    staging, backup = f"{table}__staging", f"{table}__backup"
-    restore_table(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    if spark.catalog.tableExists(table):
-        _rename_table(spark, table, backup)
+    before = _table_folder(spark, table)
+    columns = lambda schema: [(field.name, field.dataType) for field in schema]
+    if before is not None and columns(spark.table(table).schema) != columns(df.schema):
+        raise ValueError(f"{table} has other columns than the new rows")
+    database, _, name = table.rpartition(".")
+    version = uuid.uuid4().hex
+    folder = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{name}-versions/{version}"
+    staging = f"{table}__{version}"
+    writer = df.write.format("parquet").option("path", folder)
+    if buckets:
+        writer = writer.bucketBy(buckets, *PAIR).sortBy(*PAIR, DATE)
+    writer.saveAsTable(staging)
     try:
-        _rename_table(spark, staging, table)
-    except Exception:
-        restore_table(spark, table)
-        raise
-    spark.sql(f"DROP TABLE IF EXISTS {backup}")
+        if _table_folder(spark, table) != before:
+            raise ConcurrentReplacement(f"{table} was replaced by another load")
+        if before is None:
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        else:
+            if _buckets(spark, table) != _buckets(spark, staging):
+                raise ValueError(f"{table} is stored in other buckets than the new rows")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")  # the name only: its folder belongs to the table now
     return spark.table(table)
 
 
-def _rename_table(spark: SparkSession, old: str, new: str) -> None:
-    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
-
-
-def restore_table(spark: SparkSession, table: str) -> None:
-    """Give a table left as a backup by an interrupted replacement its name back."""
-    backup = f"{table}__backup"
-    if not spark.catalog.tableExists(backup):
-        return
-    if spark.catalog.tableExists(table):
-        spark.sql(f"DROP TABLE {backup}")
-    else:
-        spark.sql(f"ALTER TABLE {backup} RENAME TO {table}")
+def _buckets(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    described = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name IN ('Num Buckets', 'Bucket Columns', 'Sort Columns')")
+    return sorted((row["col_name"], row["data_type"]) for row in described.collect())
 
 
 def copy_table(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
@@ -149,35 +161,28 @@ def snapshot_path(root: str, report_date) -> str:
 def publish_snapshot(df: DataFrame, root: str, report_date) -> str:
     """Publish ``df`` as the CSV snapshot of ``report_date``, replacing a same-date one.
 
-    The result is checkpointed first (to the shared checkpoint folder), so
-    an error in the computation surfaces before anything is overwritten.
-    Snapshots of other dates are untouched.
+    The file keeps the order of ``df``. Snapshots of other dates are untouched.
     """
     checkpoint_root(df.sparkSession)
-    materialized = df.checkpoint(eager=True)
+    result = df.checkpoint(eager=True)
     path = snapshot_path(root, report_date)
-    write_csv(materialized, path, single_file=True)
+    if result.isEmpty():
+        write_csv(result, path, single_file=True)
+    else:
+        _swap_in(result.coalesce(1).withColumn("report_date", F.lit(str(report_date))), root, "report_date")
     return path
 
 
-def publish_partitioned(df: DataFrame, root: str, partition: str = "report_date") -> None:
-    """Write one CSV snapshot folder per value of ``partition``.
+def _swap_in(df: DataFrame, root: str, partition: str) -> None:
+    """Replace the CSV folders of the ``partition`` values in ``df`` once all files are written."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS).option(
+        "maxRecordsPerFile", FILE_ROWS
+    ).partitionBy(partition).csv(root)
 
-    Dynamic partition overwrite replaces only the dates present in ``df``.
-    It writes to a staging folder and swaps each date in at job commit, so a
-    failing computation leaves every published date as it was; no checkpoint
-    is needed first (unlike ``publish_snapshot``, whose plain overwrite clears
-    the folder when the write starts).
-    """
-    (
-        df.repartition(partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_WRITE_OPTIONS)
-        .option("maxRecordsPerFile", FILE_ROWS)
-        .partitionBy(partition)
-        .csv(root)
-    )
+
+def publish_partitioned(df: DataFrame, root: str, partition: str = "report_date") -> None:
+    """Write one CSV snapshot folder per value of ``partition``; other values keep theirs."""
+    _swap_in(df.repartition(partition), root, partition)
 
 
 def export_ordered_csv(df: DataFrame, path: str, order: list) -> None:

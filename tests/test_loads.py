@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxstreaks import sinks
+from fxstreaks.operators.report import streak_report
 from fxstreaks.plans import landing_jobs, service_jobs
 from fxstreaks.schema import RATES_SCHEMA
 from fxstreaks.sources import landed_csv
+from tests.compare import canon_rows, spark_rows
+from tests.test_plans import plan_text
 
 
 def test_failed_replace_keeps_the_old_table(spark):
@@ -62,20 +65,45 @@ def test_no_accepted_response_writes_nothing(spark):
     assert not spark.catalog.tableExists(f"{db}.currency_metadata")
 
 
-def test_old_rows_survive_a_failed_rename(spark, monkeypatch):
-    table = f"{sinks.work_database(spark)}.kept"
+def test_slower_of_two_loads_fails_and_readers_keep_their_rows(spark):
+    table = f"{sinks.work_database(spark)}.shared"
     sinks.replace_table(spark, spark.range(3), table)
-    rename = sinks._rename_table
-
-    def fail_on_staging(session, old, new):
-        if old.endswith("__staging"):
-            raise RuntimeError("rename refused")
-        rename(session, old, new)
-
-    monkeypatch.setattr(sinks, "_rename_table", fail_on_staging)
-    for _ in range(2):
-        with pytest.raises(RuntimeError):
-            sinks.replace_table(spark, spark.range(9), table)
-        assert spark.table(table).count() == 3
-    monkeypatch.undo()
-    assert sinks.replace_table(spark, spark.range(5), table).count() == 5
+    reader = spark.table(table)
+
+    class SlowRows:
+        """Stands for new rows whose write takes so long that another load finishes first."""
+
+        schema = spark.range(1).schema
+
+        @property
+        def write(self):
+            sinks.replace_table(spark, spark.range(5), table)
+            return spark.range(9).write
+
+    with pytest.raises(sinks.ConcurrentReplacement):
+        sinks.replace_table(spark, SlowRows(), table)
+    assert spark.table(table).count() == 5
+    assert reader.count() == 3
+    assert sinks.replace_table(spark, spark.table(table).where("id > 0"), table).count() == 4
+    left = [t.name for t in spark.catalog.listTables(table.split(".")[0]) if not t.isTemporary]
+    assert left == ["shared"]
+
+
+def test_replacement_needs_the_same_columns_and_buckets(spark):
+    table = f"{sinks.work_database(spark)}.exchange_rates"
+    rates = spark.createDataFrame([("USD", "CAD", dt.date(2024, 1, 1), 1.3)], RATES_SCHEMA)
+    sinks.replace_table(spark, rates, table, buckets=4)
+    for rows, buckets in ((spark.range(2), 4), (rates, 0), (rates, 8)):
+        with pytest.raises(ValueError):
+            sinks.replace_table(spark, rows, table, buckets)
+    assert sinks.replace_table(spark, rates.union(rates), table, buckets=4).count() == 2
+
+
+def test_bucketed_table_needs_no_shuffle_on_the_pair(spark, sf0001):
+    rates = spark.read.parquet(f"{sf0001}/exchange_rates.parquet")
+    table = f"{sinks.work_database(spark)}.exchange_rates"
+    for _ in range(2):  # as first stored, and after a replacement
+        stored = sinks.replace_table(spark, rates, table, buckets=8)
+        report = streak_report(stored)
+        assert "Exchange hashpartitioning" not in plan_text(report, "simple")
+        assert canon_rows(spark_rows(report)) == canon_rows(spark_rows(streak_report(rates)))

@@ -52,6 +52,17 @@ def test_failed_computation_keeps_old_snapshot(spark):
     assert [r.c for r in kept.collect()] == [4.0]
 
 
+def test_failed_write_keeps_old_snapshot(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="snapshots-")
+    publish_jobs.publish_daily_report(rates(spark, RISING), root, dt.date(2024, 1, 5))
+    # Tasks fail when they open the new file.
+    monkeypatch.setitem(sinks.CSV_WRITE_OPTIONS, "encoding", "no-such-charset")
+    with pytest.raises(Exception):
+        publish_jobs.publish_daily_report(rates(spark, RISING[:3]), root, dt.date(2024, 1, 5))
+    kept = sinks.read_csv(spark, f"{root}/report_date=2024-01-05", "a string, b string, c double, d double, e bigint, f bigint")
+    assert [r.c for r in kept.collect()] == [4.0]
+
+
 def test_export_round_trip_keeps_text_and_order(spark):
     # Made-up rows with awkward text: commas, quotes, outer spaces, empty text, NaN and nulls.
     rows = [
@@ -102,6 +113,34 @@ def test_sql_script_runs_in_order_and_exports_last_result(spark):
         spark.catalog.setCurrentDatabase("default")
 
 
+def test_script_with_variables_and_loops(spark):
+    db = sinks.work_database(spark, "loop_test")
+    script = f"""-- sums; in a loop
+    BEGIN
+      DECLARE n INT DEFAULT 0;
+      CREATE TABLE {db}.squares (n INT, square INT) USING parquet;
+      WHILE n < 4 DO
+        SET n = n + 1;
+        INSERT INTO {db}.squares VALUES (n, n * n);
+      END WHILE;
+      SELECT max(square) AS largest FROM {db}.squares;
+    END"""
+    assert publish_jobs.run_script(spark, script).first().largest == 16
+    spark.sql(f"DROP TABLE {db}.squares")
+    listed = publish_jobs.run_script(spark, script, result_query=f"SELECT square FROM {db}.squares")
+    assert sorted(r.square for r in listed.collect()) == [1, 4, 9, 16]
+
+
+def test_jdbc_slices_follow_the_rows():
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    per_date = [(day, 1 if i < 250 else 40) for i, day in enumerate(days)]
+    starts = jdbc.slice_starts(per_date, 8)
+    sizes = [sum(n for day, n in per_date if low <= day < high) for low, high in zip([days[0], *starts], [*starts, dt.date.max])]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+    assert jdbc.slice_starts([(days[0], 5), (days[1], 500), (days[2], 5)], 4) == [days[1], days[2]]
+    assert jdbc.slice_starts([(days[0], 5)], 4) == jdbc.slice_starts([], 4) == []
+
+
 def test_jdbc_requires_encryption():
     jdbc.require_encrypted("jdbc:derby:memory:x;create=true")
     jdbc.require_encrypted("jdbc:postgresql://db.example:5432/fx?sslmode=verify-full")
@@ -123,7 +162,7 @@ def test_jdbc_round_trip_keeps_nan_nulls_and_slices(spark):
     url = "jdbc:derby:memory:roundtrip_test;create=true"
     jdbc.write_rates(rates(spark, rows), url, "rates")
     back = jdbc.read_rates(spark, url, "rates", slices=4)
-    assert back.rdd.getNumPartitions() == 4
+    assert back.rdd.getNumPartitions() == 3  # one for each date, and rows without one in the first
     norm = lambda rs: sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rs), key=repr)
     assert norm(back.collect()) == norm(rows)
 
