@@ -8,6 +8,7 @@ folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,7 +36,6 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
-PSEUDONYM_KEY = "corpus-release-1"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,9 +71,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pseudonymise_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Each document with pseudonyms for personal values, and how many it holds."""
-    docs = pseudonyms.pseudonymise(_table(spark, root, "documents"), PSEUDONYM_KEY)
+def pseudonymise_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Each document with pseudonyms for personal values, and how many it holds.
+
+    Whoever knows ``key`` can undo the pseudonyms. Without one a new key is drawn, so
+    values are linked within this run only.
+    """
+    docs = pseudonyms.pseudonymise(_table(spark, root, "documents"), key or secrets.token_hex(32))
     return docs.select("doc_id", F.size("found").cast("long").alias("n_values"), "found", "text")
 
 

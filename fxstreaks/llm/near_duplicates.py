@@ -335,8 +335,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, with its own columns.
 
-    Texts without shingles are kept. Rows without ``doc_id`` are kept too, since
-    no group can name them.
+    Rows are told apart by id and text together. So different texts that share an
+    id, or have none, each keep their own group, and a row that is repeated in both
+    counts once. Texts without shingles are kept.
     """
-    dropped = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
+    tie = F.xxhash64("doc_id", text)
+    # The id comes first, so the smallest id of a group stays; ids too large for that are hashed with the text.
+    number = F.when(
+        doc_id.between(0, (1 << 36) - 1), F.shiftleft(doc_id, 27).bitwiseOR(F.shiftrightunsigned(tie, 37))
+    ).otherwise(tie.bitwiseOR(F.lit(-(1 << 63))))
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), number.alias("number"))
+    named = rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    dropped = near_duplicates(named).where("NOT kept").select(F.col("doc_id").alias("number")).distinct()
+    return rows.dropDuplicates(["number"]).join(dropped, "number", "left_anti").select("row.*")

@@ -13,7 +13,7 @@ no table of pseudonyms is kept.
   slashes. Those from 1900-01-01 to 2099-08-04 become dates in this range.
 * Network addresses stay in range, octet by octet.
 * E-mail addresses keep their length and punctuation; the part after the last
-  dot stays as it is.
+  dot stays as it is. Spellings in other letter case get the same letters.
 * Phone numbers keep their country code, or without one their first two digits.
 
 Some values cannot be told from other numbers and stay: phone numbers without
@@ -156,6 +156,10 @@ def _date_of(text: Column) -> Column:
     )
 
 
+def _is_numbered(day: Column) -> Column:
+    return F.datediff(day, F.lit("1900-01-01").cast("date")).between(0, DATE_SIDE**2 - 1)
+
+
 def permute_date(text: Column, key: str) -> Column:
     """Permute a valid date within the numbered days and keep its spelling; others stay.
 
@@ -176,11 +180,21 @@ def permute_date(text: Column, key: str) -> Column:
         )
         padded = F.replace(F.array_join(ordered, "-"), F.lit("-"), F.regexp_extract(text, "[./-]", 0))
         spelt = F.when(text.rlike(r"(?<![0-9])[0-9](?![0-9])"), F.regexp_replace(padded, r"(?<![0-9])0", "")).otherwise(padded)
-        return F.when(F.datediff(found["day"], start).between(0, DATE_SIDE**2 - 1), spelt).otherwise(text)
+        return F.when(_is_numbered(found["day"]), spelt).otherwise(text)
 
     return F.transform(F.array(_date_of(text)), moved)[0]
 
 
+def permute_email(text: Column, key: str) -> Column:
+    """Permute an address in lower case, and give each letter the case of the one it replaces."""
+    ending = F.regexp_extract(text, r"\.[A-Za-z0-9-]+$", 0)
+    body = F.substring(text, F.lit(1), F.length(text) - F.length(ending))
+    letters = F.zip_with(
+        F.split(body, ""), F.split(permute_text(F.lower(body), key), ""), lambda old, new: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)
+    )
+    return F.concat(F.array_join(letters, ""), ending)
+
+
 def permute_address(text: Column, key: str) -> Column:
     octets = F.transform(F.split(text, r"\."), lambda o: o.cast("int"))
     move = lambda part, turn, other: F.transform(
@@ -197,7 +211,7 @@ def value_kind(value: Column) -> Column:
     return (
         F.when(whole["email"], "email")
         .when(whole["address"], F.when(F.forall(octets, lambda o: o.cast("int") <= 255), F.lit("address")))
-        .when(whole["date"], F.when(_date_of(value)["day"].isNotNull(), F.lit("date")))
+        .when(whole["date"], F.when(_is_numbered(_date_of(value)["day"]), F.lit("date")))
         .when(whole["phone"], "phone")
         .when(whole["card"], F.when(check_sum(_bare(value)) == 0, F.lit("card")))
     )
@@ -212,10 +226,8 @@ def _without_code(value: Column) -> Column:
 
 def pseudonym(value: Column, kind: Column, key: str) -> Column:
     """The value's pseudonym; a value without a kind stays."""
-    ending = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)
     return (
-        F.when(kind == "email", F.concat(
-            permute_text(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), key), ending))
+        F.when(kind == "email", permute_email(value, key))
         .when(kind == "address", permute_address(value, key))
         .when(kind == "phone", permute_phone(value, key))
         .when(kind == "date", permute_date(value, key))

@@ -21,6 +21,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from fxstreaks.llm.text_arrays import (
     ByteHasher,
+    Pieces,
+    Texts,
     byte_table,
     chunks,
     count_in,
@@ -64,10 +66,16 @@ def policy_mask(policy: str) -> int:
     return sum(1 << RULE_NAMES.index(name) for name in POLICIES[policy])
 
 
-def _distinct_per_text(hashes: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
-    keys = mix(hashes ^ mix(text.astype(np.uint64) + np.uint64(1)))
-    _, first = np.unique(keys, return_index=True)
-    return np.bincount(text[first], minlength=n_texts)
+def _distinct_lines(texts: Texts, rows: Pieces, hashes: np.ndarray) -> np.ndarray:
+    """How many different lines each text has. Lines with equal hashes are compared byte by byte."""
+    keys = mix(hashes ^ mix(rows.text.astype(np.uint64) + np.uint64(1)))
+    _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
+    alike = count[which] > 1
+    data = memoryview(texts.data)
+    spans = zip(rows.text[alike].tolist(), rows.start[alike].tolist(), rows.end[alike].tolist(), strict=True)
+    distinct = {(text, bytes(data[start:end])) for text, start, end in spans}
+    n = len(texts.offsets) - 1
+    return np.bincount(rows.text[~alike], minlength=n) + np.bincount([text for text, _ in distinct] or np.zeros(0, np.int64), minlength=n)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +90,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         rows = lines(texts)
         filled = np.searchsorted(words.start, rows.start) < np.searchsorted(words.start, rows.end)
-        row_text = rows.text[filled]
-        n_lines = np.bincount(row_text, minlength=n)
-        distinct = _distinct_per_text(hashes(rows.start[filled], rows.end[filled]), row_text, n)
+        rows = Pieces(rows.start[filled], rows.end[filled], rows.text[filled])
+        n_lines = np.bincount(rows.text, minlength=n)
+        distinct = _distinct_lines(texts, rows, hashes(rows.start, rows.end))
 
         grams, at = windows(hashes(words.start, words.end), words.text, 3)
         keys = mix(grams ^ mix(words.text[at].astype(np.uint64) + np.uint64(1)))

@@ -44,13 +44,17 @@ def _sample(docs: DataFrame, rows: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
 
 
+def _codes(value: Column) -> Column:
+    """The character codes of an ASCII string, found in one pass over it."""
+    return F.transform(F.filter(F.split(value, ""), lambda c: c != ""), F.ascii)
+
+
 def _pairs(strings: DataFrame, label: str) -> DataFrame:
     """How often each pair of neighbouring ASCII characters occurs in ``value``."""
-    code = lambda i: F.ascii(F.substring("value", i, 1))
-    places = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i")
+    part = lambda first: F.slice("codes", first, F.size("codes") - 1)
     return (
-        strings.where(F.length("value") >= 2).select("value", places)
-        .select((code(F.col("i")) * CODES + code(F.col("i") + 1)).alias("pair"))
+        strings.where(F.length("value") >= 2).select(_codes(F.col("value")).alias("codes"))
+        .select(F.explode(F.zip_with(part(1), part(2), lambda a, b: a * CODES + b)).alias("pair"))
         .groupBy("pair").agg(F.count("*").alias("n")).withColumn("label", F.lit(label))
     )
 
@@ -90,10 +94,11 @@ def train_ratios(docs: DataFrame, random_rows: int = RANDOM_SAMPLE, word_rows: i
 def randomness(value: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of a string of ASCII characters."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    code = lambda i: F.ascii(F.substring(value, i, 1))
+    ratio = lambda before, code: F.coalesce(F.element_at(table, before * CODES + code + 1), F.lit(0.0))
     total = F.aggregate(
-        F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-        lambda s, i: s + F.element_at(table, code(i) * CODES + code(i + 1) + 1),
+        _codes(value), F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("before")),
+        lambda state, code: F.struct((state["total"] + ratio(state["before"], code)).alias("total"), code.alias("before")),
+        lambda state: state["total"],
     )
     return total / (F.length(value) - 1)
 

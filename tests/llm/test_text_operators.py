@@ -29,6 +29,7 @@ from fxstreaks.llm import (
     secret_scan,
     token_counts,
     token_store,
+    tokens,
 )
 from fxstreaks.session import work_path
 
@@ -206,6 +207,77 @@ def test_secrets(spark):
     assert masked == {0: 'é [SECRET]" and [SECRET] x', 1: texts[1], 2: "[SECRET]", 3: None, 4: texts[4]}
 
 
+def test_one_long_string_is_scanned_in_one_pass(spark):
+    # A made-up embedded file: a single unbroken string of a megabyte.
+    text = "".join(random.Random(2).choices("ABCDEFGHabcdefgh0123456789+/", k=1 << 20))
+    ratios = [1.5] * secret_scan.CODES**2
+    row = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), ratios).first()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == [("random", 0, 1 << 20)]
+
+
+def test_random_strings_are_told_from_names(spark):
+    # Made-up credentials and identifiers.
+    rng = random.Random(8)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    random_text = lambda: "".join(rng.choices(symbols, k=40))
+    names = ["get", "user", "account", "balance", "from", "stored", "payment", "history", "table", "with", "filter"]
+    plain = lambda: "_".join(rng.choices(names, k=6))
+    learn = [f"token = {random_text()} in {plain()} and {plain()} of {' '.join(rng.choices(names, k=30))}" for _ in range(600)]
+    ratios = secret_scan.train_ratios(spark.createDataFrame(list(enumerate(learn)), "doc_id long, text string"))
+    texts = [f"see {random_text() if i % 2 else plain()} there" for i in range(200)]
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ratios)
+    flagged = [row.doc_id % 2 for row in found.collect() if [s.kind for s in row.spans] == ["random"]]
+    assert 0 not in flagged and len(flagged) >= 80  # no name, and most of the 100 random strings
+
+
+def test_pattern_secrets_match_python(spark):
+    rng = random.Random(4)
+    parts = ["password", "API_key", "apikey", "Token", "AKIA", "AKIAAKIA", '"', "'", " ", "=", ":", "\n", "é", "0123456789abcdef" * 2, "deadbeef", "X9", "secret", "/-._"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(800)]
+    assign = re.compile("(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
+    want = {}
+    for i, text in enumerate(texts):
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        want[i] = sorted(spans)
+    found = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), [0.0] * secret_scan.CODES**2)
+    assert {r.doc_id: [(s.start, s.rank, s.end) for s in r.spans] for r in found.collect()} == want
+
+
+def test_clashing_ids_and_repeated_rows_keep_every_text_once(spark):
+    words = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnop", k=40))
+    rows = [(3, words(1)), (7, words(1)), (7, words(2)), (7, words(2)), (7, words(3)), (None, words(4)), (None, words(5)), (None, words(5)), (-1, words(6)), (1 << 40, words(7)), (8, None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, number string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, words(1)), *{row for row in rows if row[1] not in (words(1),)}], key=str)
+
+
+def test_lines_with_equal_hashes_are_compared(spark):
+    # Two lines that collide under every polynomial hash modulo 2**64.
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    line, other = "".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)
+    docs = spark.createDataFrame([(1, f"{line}\n{other}"), (2, f"{line}\n{other}\n{line}")], "doc_id long, text string")
+    assert {r.doc_id: r.n_dup_lines for r in quality.rule_ledger(docs).collect()} == {1: 0, 2: 1}
+
+
+def test_encoder_matches_the_tokenizer(vocabulary):
+    library, fast = Tokenizer.from_str(vocabulary), tokens.WordEncoder(vocabulary)
+    rng = random.Random(6)
+    texts = [f"a{chr(c)}b {chr(c)}" for c in range(0x130)]
+    texts += ["".join(chr(rng.randrange(0x130)) if rng.random() < 0.5 else rng.choice("aB1 '") for _ in range(rng.randint(0, 30))) for _ in range(5000)]
+    for text in texts:
+        assert np.frombuffer(fast.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_pseudonyms_ignore_letter_case_and_list_replaced_values_only(spark):
+    texts = ["Ann.Lee@mail.example", "ann.lee@mail.example", "on 2099-12-31"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    assert got[0].text != got[1].text == got[0].text.lower() != texts[1]
+    assert (got[2].text, got[2].found) == (texts[2], [])
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     values = ["4111111111111111", "4111111111111112", "2001-02-29", "2004-02-29", "10.0.0.255", "10.0.0.256", "ann.lee@mail.example"]
     docs = spark.createDataFrame([(i, f"<{v}> and {v}") for i, v in enumerate(values)] + [(99, None)], "doc_id long, text string")
