@@ -89,25 +89,30 @@ def flatten_symbols(symbol_responses: DataFrame) -> DataFrame:
 def rate_entries(rate_responses: DataFrame) -> DataFrame:
     """One row per date and symbol of every accepted time series, before request filtering.
 
-    Keeps the request's columns (base, requested symbols and dates, time and id)
-    for the filters and merges that follow.
+    Keeps what the request asked for (``wanted`` symbols in lower case, ``first_day``
+    and ``last_day``) with its time and id, for the filters and merges that follow.
+    These are read once per response, and each date once, not once per rate.
     """
-    by_date = accepted_entries(
-        rate_responses, RATES_FIELD, ["request_id", "requested_at", "base", "symbols", "start_date", "end_date"]
-    ).withColumnsRenamed({"entry_key": "date_key", "entry_value": "day"})
+    day = lambda name: F.try_to_date(name, "yyyy-MM-dd")
+    asked = rate_responses.withColumns({
+        "wanted": F.transform(F.split("symbols", ","), lambda s: F.lower(F.trim(s))),
+        "first_day": day("start_date"), "last_day": day("end_date"),
+    })
+    request = ["request_id", "requested_at", "base", "wanted", "first_day", "last_day"]
+    by_date = accepted_entries(asked, RATES_FIELD, request).select(*request, day("entry_key").alias("rate_date"), "entry_value")
     by_symbol = by_date.select(
-        "*", F.explode(F.try_variant_get("day", "$", "map<string,variant>")).alias("symbol", "value")
+        *request, "rate_date", F.explode(F.try_variant_get("entry_value", "$", "map<string,variant>")).alias("symbol", "value")
     )
     return by_symbol.select(
         "request_id",
         "requested_at",
         F.col("base").alias("base_currency_symbol"),
         F.col("symbol").alias("currency_symbol"),
-        F.try_to_date("date_key", "yyyy-MM-dd").alias("rate_date"),
+        "rate_date",
         F.try_variant_get("value", "$", "double").alias("exchange_rate"),
-        "symbols",
-        "start_date",
-        "end_date",
+        "wanted",
+        "first_day",
+        "last_day",
     )
 
 
@@ -119,11 +124,10 @@ def flatten_rates(rate_responses: DataFrame) -> DataFrame:
 
 def requested_only(entries: DataFrame) -> DataFrame:
     """Entries inside their request's dates and symbols (symbols trimmed, case ignored)."""
-    wanted = F.transform(F.split("symbols", ","), lambda s: F.lower(F.trim(s)))
-    in_range = F.col("rate_date").between(
-        F.try_to_date("start_date", "yyyy-MM-dd"), F.try_to_date("end_date", "yyyy-MM-dd")
+    return entries.where(
+        F.col("rate_date").between(F.col("first_day"), F.col("last_day"))
+        & F.array_contains("wanted", F.lower(F.col("currency_symbol")))
     )
-    return entries.where(in_range & F.array_contains(wanted, F.lower(F.col("currency_symbol"))))
 
 
 def latest_per_key(entries: DataFrame) -> DataFrame:
