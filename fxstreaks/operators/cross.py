@@ -8,8 +8,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxstreaks.operators.rates import usable_daily_rates
-from fxstreaks.schema import BASE, CURRENCY, DATE, RATE
+from fxstreaks.operators.rates import pair_order, usable_daily_rates
+from fxstreaks.schema import BASE, CURRENCY, DATE, KEY, PAIR, RATE
 
 DOLLAR = "USD"
 
@@ -57,6 +57,31 @@ def usd_cross_rates(rates: DataFrame, anchor: str = DOLLAR) -> DataFrame:
     )
 
 
+def cross_rate_fill(rates: DataFrame) -> DataFrame:
+    """Estimate the rates missing inside each pair's history from other bases' rates of the same day.
+
+    Base A is valued in base B by the median of their rates' ratio over all
+    currencies that both quote that day. Each B that quotes the missing currency
+    then gives an estimate, and the median of these is returned, with their number.
+    Bases are valued only for the days and partners that some missing rate needs.
+    """
+    daily = positive_daily_rates(rates.where(F.col(RATE) < float("inf")))
+    following = F.lead(DATE).over(pair_order())
+    missing = F.when(F.datediff(following, DATE) > 1, F.sequence(F.date_add(DATE, 1), F.date_sub(following, 1)))
+    holes = daily.select(*PAIR, missing.alias("days")).select(*PAIR, F.explode("days").alias(DATE))
+
+    partners = daily.select(F.col(BASE).alias("partner"), CURRENCY, DATE, F.col(RATE).alias("partner_rate"))
+    offers = holes.join(partners, on=[CURRENCY, DATE]).where(F.col("partner") != F.col(BASE))
+    wanted = offers.select(BASE, "partner", DATE).distinct()
+    values = (
+        wanted.join(daily, on=[BASE, DATE]).join(partners, on=["partner", CURRENCY, DATE])
+        .groupBy(BASE, "partner", DATE).agg(F.median(F.col(RATE) / F.col("partner_rate")).alias("value"))
+    )
+    return offers.join(values, on=[BASE, "partner", DATE]).groupBy(*KEY).agg(
+        F.median(F.col("partner_rate") * F.col("value")).alias("estimated_rate"), F.count(F.lit(1)).alias("via_bases")
+    )
+
+
 def cross_rate_consistency(rates: DataFrame, anchor: str = DOLLAR) -> DataFrame:
     """Spread of the implied anchor rates per base and date, where two or more exist."""
     implied = usd_cross_rates(rates, anchor)

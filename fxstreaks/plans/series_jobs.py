@@ -260,6 +260,32 @@ FROM positive o JOIN positive u
  AND o.rate_date = u.rate_date AND o.currency_symbol = u.currency_symbol"""
 
 
+def cross_rate_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates for the rates missing inside each pair's history, from other bases."""
+    return cross.cross_rate_fill(_rates(spark, root))
+
+
+CROSS_RATE_FILL_SQL = """
+WITH daily AS (
+  SELECT base_currency_symbol AS a, currency_symbol AS q, rate_date AS d, max(exchange_rate) AS rate
+  FROM exchange_rates
+  WHERE exchange_rate > 0 AND isfinite(exchange_rate)
+    AND base_currency_symbol IS NOT NULL AND currency_symbol IS NOT NULL AND rate_date IS NOT NULL
+  GROUP BY ALL
+),
+spans AS (SELECT a, q, unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM daily GROUP BY a, q),
+holes AS (SELECT * FROM spans ANTI JOIN daily USING (a, q, d)),
+valued AS (
+  SELECT x.d, x.a, y.a AS b, median(x.rate / y.rate) AS value
+  FROM daily x JOIN daily y ON x.d = y.d AND x.q = y.q AND x.a <> y.a GROUP BY ALL
+)
+SELECT h.a AS base_currency_symbol, h.q AS currency_symbol, h.d AS rate_date,
+       median(r.rate * v.value) AS estimated_rate, count(*) AS via_bases
+FROM holes h JOIN daily r ON r.q = h.q AND r.d = h.d AND r.a <> h.a
+JOIN valued v ON v.d = h.d AND v.a = h.a AND v.b = r.a
+GROUP BY ALL"""
+
+
 def cross_rate_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Spread between the implied dollar rates per base and date."""
     return cross.cross_rate_consistency(_rates(spark, root))
