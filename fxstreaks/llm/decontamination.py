@@ -6,7 +6,8 @@ compares the words of every hit, so a hash collision never marks a word.
 
 A broadcast set is built from at most ``block_bytes`` of benchmark text. A
 larger benchmark is cut into blocks, and the documents pass through one scan
-for each block, so memory stays bounded and every item is searched.
+for each block. They are stored in between, so only one block is in memory at a
+time and every item is searched.
 
 Words are runs of ASCII letters (in either case), digits and all non-ASCII
 characters. Null texts have no words. A benchmark item of fewer than ``size``
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from fxstreaks.llm.components import stored
 from fxstreaks.llm.text_arrays import (
     ByteHasher,
     Pieces,
@@ -183,6 +185,9 @@ def _scan(docs: DataFrame, doc: Column, benchmark: DataFrame, size: int, block_b
     for k in range(n_blocks):
         block = context.broadcast(build_block([tuple(r) for r in items.where(part == k).collect()], size))
         rows = rows.mapInArrow(_scanner(block, cut and k == n_blocks - 1), schema)
+        if k < n_blocks - 1:
+            rows = stored(rows, "scanned")
+            block.unpersist()
     return rows
 
 

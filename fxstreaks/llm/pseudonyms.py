@@ -1,12 +1,13 @@
 """Replace personal numbers, dates and addresses by pseudonyms of the same format.
 
-Values are found by pattern and validated: card numbers by their check digit,
+Values are found by pattern and validated: card and account numbers by their check digits,
 network addresses by their range, dates by the calendar. A keyed Feistel network
 then permutes each value within its format: digits become digits, letters
 letters, and punctuation stays. A permutation never maps two values to one, so
 equal values stay linked across documents and different values stay apart, and
 no table of pseudonyms is kept.
 
+* Bank account numbers (IBAN) keep their country and right check digits.
 * Card numbers may be written in one piece or in groups with spaces or hyphens.
   They keep a right check digit, and every spelling gets the same new digits.
 * Dates may start with the year, the day or the month, with hyphens, dots or
@@ -48,6 +49,8 @@ PHONES = (
 )
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # DE89370400440532013000, GB82 WEST 1234 5698 7654 32
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9][A-Z0-9]{3}){1,6}(?: [0-9]{1,3})?)(?![A-Za-z0-9])",
     "address": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9])",
     "date": r"(?<![0-9-])[0-9]{4}(?<ymd>[./-])[0-9]{2}\k<ymd>[0-9]{2}(?![0-9-])"
     r"|(?<![0-9])[0-9]{1,2}(?<dmy>[./-])[0-9]{1,2}\k<dmy>[0-9]{4}(?![0-9])",
@@ -111,9 +114,9 @@ def _bare(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _refill(text: Column, digits: Column) -> Column:
-    """``text`` with other digits between its separators."""
-    pieces = F.zip_with(F.split(text, "[0-9]", -1), F.split(digits, ""), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit(""))))
+def _refill(text: Column, digits: Column, members: str = "[0-9]") -> Column:
+    """``text`` with other digits (or other ``members``) between its separators."""
+    pieces = F.zip_with(F.split(text, members, -1), F.split(digits, ""), lambda gap, d: F.concat(gap, F.coalesce(d, F.lit(""))))
     return F.array_join(pieces, "")
 
 
@@ -123,6 +126,20 @@ def permute_card(number: Column, key: str) -> Column:
     return _refill(number, F.concat(body, F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")))
 
 
+def account_sum(number: Column) -> Column:
+    """An account number modulo 97, its first four characters last and letters counted from 10; 1 for a valid one."""
+    turned = F.concat(F.substring(number, F.lit(5), F.length(number)), F.substring(number, 1, 4))
+    step = lambda total, c: F.when(c.rlike("[0-9]"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97
+    return F.aggregate(F.filter(F.split(turned, ""), lambda c: c != ""), F.lit(0), step)
+
+
+def permute_iban(number: Column, key: str) -> Column:
+    solid = F.replace(number, F.lit(" "), F.lit(""))
+    country, body = F.substring(solid, 1, 2), permute_text(F.substring(solid, F.lit(5), F.length(solid)), key)
+    check = F.lpad((98 - account_sum(F.concat(country, F.lit("00"), body))).cast("string"), 2, "0")
+    return _refill(number, F.concat(country, check, body), "[A-Z0-9]")
+
+
 def permute_phone(number: Column, key: str) -> Column:
     digits = _bare(number)
     kept = (
@@ -210,6 +227,7 @@ def value_kind(value: Column) -> Column:
     octets = F.split(value, r"\.")
     return (
         F.when(whole["email"], "email")
+        .when(whole["iban"], F.when(account_sum(F.replace(value, F.lit(" "), F.lit(""))) == 1, F.lit("iban")))
         .when(whole["address"], F.when(F.forall(octets, lambda o: o.cast("int") <= 255), F.lit("address")))
         .when(whole["date"], F.when(_is_numbered(_date_of(value)["day"]), F.lit("date")))
         .when(whole["phone"], "phone")
@@ -228,6 +246,7 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     """The value's pseudonym; a value without a kind stays."""
     return (
         F.when(kind == "email", permute_email(value, key))
+        .when(kind == "iban", permute_iban(value, key))
         .when(kind == "address", permute_address(value, key))
         .when(kind == "phone", permute_phone(value, key))
         .when(kind == "date", permute_date(value, key))

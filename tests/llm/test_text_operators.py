@@ -278,6 +278,26 @@ def test_pseudonyms_ignore_letter_case_and_list_replaced_values_only(spark):
     assert (got[2].text, got[2].found) == (texts[2], [])
 
 
+def test_account_numbers_keep_country_and_check_digits(spark):
+    # Account numbers from public format examples; the last two have a wrong check digit.
+    values = [
+        "GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606",
+        "BE68 5390 0754 7034", "DE89370400440532013001", "BE68 5390 0754 7035",
+    ]
+    docs = spark.createDataFrame([(i, f"pay {v} EUR, {v}.") for i, v in enumerate(values)], "doc_id long, text string")
+    got = {r.doc_id: r for r in pseudonyms.pseudonymise(docs, "key").collect()}
+    new = []
+    for i, value in enumerate(values):
+        first, second = re.fullmatch(r"pay (.*) EUR, (.*)\.", got[i].text).groups()
+        assert first == second and (first == value) == (i >= 5) and len(got[i].found) == (2 if i < 5 else 0)
+        solid = first.replace(" ", "")
+        if i < 5:
+            assert int("".join(str(int(c, 36)) for c in solid[4:] + solid[:4])) % 97 == 1
+        assert first[:2] == value[:2] and [c == " " for c in first] == [c == " " for c in value]
+        new.append(solid)
+    assert new[0] == new[1]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     values = ["4111111111111111", "4111111111111112", "2001-02-29", "2004-02-29", "10.0.0.255", "10.0.0.256", "ann.lee@mail.example"]
     docs = spark.createDataFrame([(i, f"<{v}> and {v}") for i, v in enumerate(values)] + [(99, None)], "doc_id long, text string")
