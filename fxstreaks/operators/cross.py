@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,29 +59,55 @@ def usd_cross_rates(rates: DataFrame, anchor: str = DOLLAR) -> DataFrame:
     )
 
 
+FILL_DDL = (
+    "base_currency_symbol string, currency_symbol string, rate_date date, estimated_rate double, via_bases bigint"
+)
+
+
+def _medians(values: np.ndarray) -> np.ndarray:
+    """The median of every row without its NaN; NaN for a row with nothing else."""
+    row, n = np.arange(len(values)), (~np.isnan(values)).sum(axis=1)
+    ordered = np.sort(values, axis=1)  # NaN last
+    return ordered[row, np.maximum(n - 1, 0) // 2] * 0.5 + ordered[row, np.minimum(n // 2, values.shape[1] - 1)] * 0.5
+
+
+def _fill_day(day: pa.Table) -> pa.Table:
+    """Estimates for the rows of one date that have no rate, from those that have one."""
+    bases, base = np.unique(day[BASE].to_numpy(), return_inverse=True)
+    currencies, currency = np.unique(day[CURRENCY].to_numpy(), return_inverse=True)
+    rate = day[RATE].to_numpy()
+    quoted = np.full((len(bases), len(currencies)), np.nan)
+    quoted[base, currency] = rate
+    estimate, partners = np.full(len(rate), np.nan), np.zeros(len(rate), np.int64)
+    missing = np.isnan(rate)
+    with np.errstate(over="ignore", under="ignore"):
+        for a in np.unique(base[missing]):
+            value = _medians(quoted[a] / quoted)  # of this base in every other one
+            value[a] = np.nan
+            rows = np.flatnonzero(missing & (base == a))
+            offers = quoted[:, currency[rows]].T * value
+            estimate[rows], partners[rows] = _medians(offers), (~np.isnan(offers)).sum(axis=1)
+    found = pa.array(partners > 0)
+    return day.select(KEY).append_column("estimated_rate", pa.array(estimate)).append_column("via_bases", pa.array(partners)).filter(found)
+
+
 def cross_rate_fill(rates: DataFrame) -> DataFrame:
     """Estimate the rates missing inside each pair's history from other bases' rates of the same day.
 
     Base A is valued in base B by the median of their rates' ratio over all
     currencies that both quote that day. Each B that quotes the missing currency
     then gives an estimate, and the median of these is returned, with their number.
-    Bases are valued only for the days and partners that some missing rate needs.
+    A day's rates and gaps meet in one group, with one row per pair at most, so the
+    comparisons between bases are never shuffled.
     """
     daily = positive_daily_rates(rates.where(F.col(RATE) < float("inf")))
     following = F.lead(DATE).over(pair_order())
     missing = F.when(F.datediff(following, DATE) > 1, F.sequence(F.date_add(DATE, 1), F.date_sub(following, 1)))
-    holes = daily.select(*PAIR, missing.alias("days")).select(*PAIR, F.explode("days").alias(DATE))
-
-    partners = daily.select(F.col(BASE).alias("partner"), CURRENCY, DATE, F.col(RATE).alias("partner_rate"))
-    offers = holes.join(partners, on=[CURRENCY, DATE]).where(F.col("partner") != F.col(BASE))
-    wanted = offers.select(BASE, "partner", DATE).distinct()
-    values = (
-        wanted.join(daily, on=[BASE, DATE]).join(partners, on=["partner", CURRENCY, DATE])
-        .groupBy(BASE, "partner", DATE).agg(F.median(F.col(RATE) / F.col("partner_rate")).alias("value"))
-    )
-    return offers.join(values, on=[BASE, "partner", DATE]).groupBy(*KEY).agg(
-        F.median(F.col("partner_rate") * F.col("value")).alias("estimated_rate"), F.count(F.lit(1)).alias("via_bases")
-    )
+    # Every rate, and after it the days without one until the pair's next rate.
+    days = F.concat(F.array(DATE), F.coalesce(missing, F.array().cast("array<date>")))
+    series = daily.select(*PAIR, RATE, days.alias("days")).select(*PAIR, RATE, F.posexplode("days").alias("place", DATE))
+    known = F.when(F.col("place") == 0, F.col(RATE)).otherwise(F.lit(float("nan")))
+    return series.select(*KEY, known.alias(RATE)).groupBy(DATE).applyInArrow(_fill_day, FILL_DDL)
 
 
 def cross_rate_consistency(rates: DataFrame, anchor: str = DOLLAR) -> DataFrame:

@@ -55,3 +55,16 @@ def test_arbitrage_loops_match_brute_force(spark, seed):
     assert sorted((r[0], r[1], r[2], r[3]) for r in got) == sorted(w[:4] for w in want)
     for r, w in zip(sorted(got), sorted(want)):
         assert r.gain_pct == pytest.approx(w[4], rel=1e-12)
+
+
+def test_cross_rate_fill_moves_each_rate_only(spark):
+    # Made-up rates: AAA has no rate for Q1 on the second day.
+    second, third = DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=2)
+    rows = [("AAA", "Q1", DAY, 2.0), ("AAA", "Q1", third, 2.0)]
+    rows += [("AAA", quote, second, rate) for quote, rate in (("Q2", 4.0), ("Q3", 9.0), ("Q4", 8.0))]
+    rows += [("BBB", quote, second, rate) for quote, rate in (("Q1", 3.0), ("Q2", 2.0), ("Q3", 3.0))]
+    rows += [("CCC", quote, second, rate) for quote, rate in (("Q1", 5.0), ("Q4", 4.0))]
+    rows += [("DDD", "Q1", second, 7.0)]  # shares no quote with AAA
+    filled = cross.cross_rate_fill(spark.createDataFrame(rows, RATES_SCHEMA))
+    assert [tuple(row) for row in filled.collect()] == [("AAA", "Q1", second, (3.0 * 2.5 + 5.0 * 2.0) / 2, 2)]
+    assert "Join" not in filled._jdf.queryExecution().optimizedPlan().toString()  # no rows for every two bases
