@@ -27,3 +27,10 @@ def test_return_correlation_of_drifts_and_infinite_rates(spark, monkeypatch):
     assert got["DDD", "EEE"].correlation == pytest.approx(np.corrcoef(moves["DDD"], moves["EEE"])[0, 1])
     assert got["CCC", "DDD"].correlation is None
     assert got["CCC", "FFF"].correlation is None  # constant returns
+
+
+def test_pair_moments_stay_few_over_a_long_history(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(0, 1400, 7)]
+    rows = [("USD", name, day, 1.0 + (i * step) % 7) for step, name in enumerate(("AAA", "BBB", "CCC"), 1) for i, day in enumerate(days)]
+    moments = series.pair_moments(spark.createDataFrame(rows, RATES_SCHEMA)).collect()
+    assert sorted((m.currency_a, m.currency_b, m.n) for m in moments) == [("AAA", "BBB", 199), ("AAA", "CCC", 199), ("BBB", "CCC", 199)]
