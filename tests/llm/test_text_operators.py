@@ -90,6 +90,25 @@ def test_repeated_passages(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_ends_of_repeated_passages_are_stored_in_few_rows(spark, monkeypatch):
+    letters = random.Random(4)
+    noise = lambda n: "".join(letters.choices("abcdefgh ", k=n))
+    passage = noise(300)
+    docs = spark.createDataFrame([(i, noise(60) + passage + noise(60)) for i in range(60)], "doc_id long, text string")
+    rows, stored = [], repeated_passages.stored
+
+    def counted(df, name):
+        rows.append((table := stored(df, name)).count())
+        return table
+
+    monkeypatch.setattr(repeated_passages, "stored", counted)
+    compared_together = repeated_passages.remove_repeats(docs).collect()
+    assert sum(rows) < 60 * 420 / 20
+    assert all(row.n_removed >= 300 for row in compared_together if row.doc_id) and compared_together[0].n_bytes == 420
+    monkeypatch.setattr(repeated_passages, "CROWD", 1)
+    assert sorted(repeated_passages.remove_repeats(docs).collect()) == sorted(compared_together)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_benchmark_leaks(spark, docs, block_bytes):
     texts = texts_by_id(docs)
