@@ -90,7 +90,7 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True
 
 def current_rates(stored: DataFrame, log: ChangeLog) -> DataFrame:
     """The stored rows upserted with the latest logged value of every key."""
-    return merge.upsert(stored, log.latest())
+    return merge.upsert(stored, log.latest(log.read().select(*RATE_COLUMNS, *log.order)))
 
 
 def apply_landed_lines(

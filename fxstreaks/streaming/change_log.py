@@ -68,8 +68,9 @@ class ChangeLog:
     def latest(self, rows: DataFrame | None = None) -> DataFrame:
         """The latest version of every key, of all logged rows or of the given ones."""
         rows = self.read() if rows is None else rows
-        others = [name for name in rows.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*others), F.struct(*self.order)).alias("row")).select(*self.key, "row.*")
+        others = [name for name in rows.columns if name not in [*self.key, *self.order]]
+        latest = rows.groupBy(*self.key).agg(F.max(F.struct(*self.order, *others)).alias("row")).select(*self.key, "row.*")
+        return latest.select(*self.key, *[name for name in rows.columns if name not in self.key])
 
     def compact(self, batch_id: int, after: int = COMPACT_AFTER) -> None:
         """Before batch ``batch_id``: compact the earlier ones if ``after`` or more piled up."""
