@@ -34,6 +34,9 @@ from fxstreaks.schema import (
 )
 from fxstreaks.session import checkpoint_root
 
+# Rates that one task copies to their month ends; each takes most of a kilobyte there.
+ROWS_PER_TASK = 500_000
+
 
 def pair_averages(streaks: DataFrame, min_length: int = 2, keys: list[str] = PAIR) -> DataFrame:
     """Mean length and mean non-null gain of each pair's streaks of at least ``min_length``."""
@@ -152,6 +155,7 @@ def month_end_reports(
     window_days: int = 90,
     min_length: int = 2,
     top_k: int = 5,
+    n_rates: int | None = None,
 ) -> DataFrame:
     """Leaderboards as of every month end, each over the ``window_days`` before it.
 
@@ -159,11 +163,14 @@ def month_end_reports(
     from D - (window_days - 1) to D.  Rather than re-running the report per
     date, each rise is copied to the (at most four) month ends whose window
     holds it, and all reports are computed in one pass grouped by report date.
+    With ``n_rates``, the number of rows in ``rates``, the pairs are spread over so
+    many tasks that the memory of each stays the same as the table grows.
     """
+    tasks = None if n_rates is None else max(rates.sparkSession.sparkContext.defaultParallelism, -(-n_rates // ROWS_PER_TASK))
     span = window_days - 1
     last_report = report_dates(last_month, last_month)[-1]
     first_report = report_dates(first_month, first_month)[-1]
-    rises = flagged_streak_rows(rates).where(F.col("rate_change") == 1)
+    rises = flagged_streak_rows(rates, tasks).where(F.col("rate_change") == 1)
     month_starts = F.sequence(
         F.trunc(DATE, "month"), F.trunc(F.date_add(DATE, span), "month"), F.expr("INTERVAL 1 MONTH")
     )

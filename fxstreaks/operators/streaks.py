@@ -25,9 +25,10 @@ def with_streak_ids(flags: DataFrame) -> DataFrame:
     return flags.withColumn(STREAK_ID, F.sum(F.lit(1) - F.col(RISE)).over(running))
 
 
-def flagged_streak_rows(rates: DataFrame) -> DataFrame:
-    """Raw rows to daily rows with previous rate, rise flag and streak id."""
-    return with_streak_ids(rise_flags(daily_rates(rates)))
+def flagged_streak_rows(rates: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Raw rows to daily rows with previous rate, rise flag and streak id, in so many partitions by pair if given."""
+    daily = daily_rates(rates)
+    return with_streak_ids(rise_flags(daily if partitions is None else daily.repartition(partitions, *PAIR)))
 
 
 def streaks_from_ids(ids: DataFrame, counted: Column | None = None, extra_keys: list[str] = ()) -> DataFrame:

@@ -126,3 +126,9 @@ def test_month_end_reports_count_only_rises_in_window(spark):
     # Jan 31: 9 rises; Feb 29 and Mar 31: still inside 90 days; Apr 30: window starts Feb 1, nothing left.
     assert [(r[0], r[3]) for r in out] == [(dt.date(2024, 1, 31), 9.0), (dt.date(2024, 2, 29), 9.0),
                                            (dt.date(2024, 3, 31), 9.0)]
+
+
+def test_month_end_reports_use_more_tasks_for_more_rates(spark, capsys):
+    df = spark.createDataFrame([("USD", "AAA", dt.date(2024, 1, 1), 1.0)], "base_currency_symbol string, currency_symbol string, rate_date date, exchange_rate double")
+    report.month_end_reports(df, dt.date(2024, 1, 1), dt.date(2024, 4, 30), n_rates=50_000_000).explain()
+    assert ", 100), REPARTITION_BY_NUM" in capsys.readouterr().out
