@@ -191,10 +191,10 @@ def month_end_reports(
 
 def reports_over_history(rates: DataFrame, **options) -> DataFrame:
     """``month_end_reports`` for every month from the first to the last stored date."""
-    first, last = rates.agg(F.min(DATE), F.max(DATE)).first()
+    first, last, n_rates = rates.agg(F.min(DATE), F.max(DATE), F.count("*")).first()
     if first is None:  # no dates, so any month gives the empty result
         first = last = dt.date(2000, 1, 1)
-    return month_end_reports(rates, first, last, **options)
+    return month_end_reports(rates, first, last, n_rates=n_rates, **options)
 
 
 def leaderboard_followup(reports: DataFrame, monthly: DataFrame) -> DataFrame:
