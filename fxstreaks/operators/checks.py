@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fxstreaks.functions.columns import all_not_null, reasons
 from fxstreaks.schema import BASE, CURRENCY, KEY, NAME_MAX_LENGTH, RATE, RATE_COLUMNS, SYMBOL_MAX_LENGTH
+from fxstreaks.session import tasks_for
 
 
 def check_not_null(rates: DataFrame) -> DataFrame:
@@ -80,8 +81,12 @@ def dedupe_rates(rates: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(rates: DataFrame) -> DataFrame:
-    """Keys stored with two or more different rates (null and NaN count as values)."""
-    keyed = rates.where(all_not_null(*KEY))
+    """Keys stored with two or more different rates (null and NaN count as values).
+
+    Nearly every row has a key of its own, so combining rows before the shuffle would
+    only hold a whole file split in memory. The rows are dealt out by key first.
+    """
+    keyed = rates.where(all_not_null(*KEY)).repartition(tasks_for(rates), *KEY)
     per_value = keyed.groupBy(*KEY, RATE).agg(F.count(F.lit(1)).alias("copies"))
     usable = F.when(~F.isnan(RATE), F.col(RATE))
     per_key = per_value.groupBy(*KEY).agg(

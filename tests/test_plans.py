@@ -89,3 +89,11 @@ def test_correlation_runs_python_once_on_quarter_blocks(spark, sf0001):
     text = plan_text(series_jobs.return_correlation(spark, sf0001), "simple")
     assert text.count("FlatMapGroupsInPandas") == 1
     assert "FlatMapGroupsInPandas [base_currency_symbol" in text and "block" in text
+
+
+@pytest.mark.parametrize("job", [quality_jobs.duplicate_conflicts], ids=lambda j: j.__name__)
+def test_rows_are_dealt_out_before_their_keys_are_counted(spark, sf0001, job):
+    lines = plan_text(job(spark, sf0001), "simple").splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
+    assert "HashAggregate" in lines[dealt - 1] or "HashAggregate" in lines[dealt - 2]
+    assert not any("Aggregate" in line for line in lines[dealt:] if "file_name" not in line)
