@@ -91,7 +91,7 @@ def test_correlation_runs_python_once_on_quarter_blocks(spark, sf0001):
     assert "FlatMapGroupsInPandas [base_currency_symbol" in text and "block" in text
 
 
-@pytest.mark.parametrize("job", [quality_jobs.duplicate_conflicts], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [quality_jobs.duplicate_conflicts, landing_jobs.landing_audit], ids=lambda j: j.__name__)
 def test_rows_are_dealt_out_before_their_keys_are_counted(spark, sf0001, job):
     lines = plan_text(job(spark, sf0001), "simple").splitlines()
     dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
