@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxstreaks.functions.columns import all_not_null
 from fxstreaks.operators.rates import usable_daily_rates
 from fxstreaks.schema import KEY, RATE, RATE_COLUMNS
 
@@ -21,7 +22,12 @@ def latest_per_key(rows: DataFrame, order: list[str]) -> DataFrame:
 
 
 def upsert(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored rows whose key has no winner, plus every winner."""
+    """Stored rows whose key has no winner, plus every winner.
+
+    Winners have all four values. Saying so here makes both uses of them the same to
+    Spark, which then shuffles their versions once.
+    """
+    winners = winners.where(all_not_null(*RATE_COLUMNS))
     kept = stored.select(*RATE_COLUMNS).join(winners.select(*KEY), on=KEY, how="left_anti")
     return kept.unionByName(winners.select(*RATE_COLUMNS))
 

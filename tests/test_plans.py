@@ -7,7 +7,9 @@ import io
 
 import pytest
 
+from fxstreaks.operators import merge
 from fxstreaks.plans import landing_jobs, publish_jobs, quality_jobs, series_jobs, service_jobs, streak_jobs
+from fxstreaks.sources.tables import read_table
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -97,3 +99,17 @@ def test_rows_are_dealt_out_before_their_keys_are_counted(spark, sf0001, job):
     dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_NUM" in line)
     assert "HashAggregate" in lines[dealt - 1] or "HashAggregate" in lines[dealt - 2]
     assert not any("Aggregate" in line for line in lines[dealt:] if "file_name" not in line)
+
+
+def test_upsert_shuffles_the_versions_of_winners_once(spark, sf0001):
+    rates = read_table(spark, sf0001, "exchange_rates")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        text = plan_text(merge.upsert(rates, merge.latest_per_key(rates, ["rate_date"])), "simple")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert text.count("ReusedExchange") == 1
