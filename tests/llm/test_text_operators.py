@@ -109,6 +109,19 @@ def test_ends_of_repeated_passages_are_stored_in_few_rows(spark, monkeypatch):
     assert sorted(repeated_passages.remove_repeats(docs).collect()) == sorted(compared_together)
 
 
+def test_texts_are_shuffled_once_to_remove_repeats(spark, tmp_path):
+    passage = "".join(random.Random(5).choices("abcdefgh ", k=300))
+    spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(9)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = repeated_passages.remove_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+        assert sum(row.n_removed >= 300 for row in kept.collect()) == 8
+        assert "ReusedExchange [doc_id" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_benchmark_leaks(spark, docs, block_bytes):
     texts = texts_by_id(docs)
